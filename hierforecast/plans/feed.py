@@ -37,15 +37,15 @@ def read_covariates_query(spark: SparkSession, folder: str) -> DataFrame:
 
 READ_COVARIATES_SQL = """
 SELECT store, date,
-       CASE WHEN isnan(temperature) THEN NULL ELSE temperature END AS temperature,
-       CASE WHEN isnan(fuel_price) THEN NULL ELSE fuel_price END AS fuel_price,
-       CASE WHEN isnan(markdown1) THEN NULL ELSE markdown1 END AS markdown1,
-       CASE WHEN isnan(markdown2) THEN NULL ELSE markdown2 END AS markdown2,
-       CASE WHEN isnan(markdown3) THEN NULL ELSE markdown3 END AS markdown3,
-       CASE WHEN isnan(markdown4) THEN NULL ELSE markdown4 END AS markdown4,
-       CASE WHEN isnan(markdown5) THEN NULL ELSE markdown5 END AS markdown5,
-       CASE WHEN isnan(cpi) THEN NULL ELSE cpi END AS cpi,
-       CASE WHEN isnan(unemployment) THEN NULL ELSE unemployment END AS unemployment
+       CASE WHEN isfinite(temperature) OR isinf(temperature) THEN temperature END AS temperature,
+       CASE WHEN isfinite(fuel_price) OR isinf(fuel_price) THEN fuel_price END AS fuel_price,
+       CASE WHEN isfinite(markdown1) OR isinf(markdown1) THEN markdown1 END AS markdown1,
+       CASE WHEN isfinite(markdown2) OR isinf(markdown2) THEN markdown2 END AS markdown2,
+       CASE WHEN isfinite(markdown3) OR isinf(markdown3) THEN markdown3 END AS markdown3,
+       CASE WHEN isfinite(markdown4) OR isinf(markdown4) THEN markdown4 END AS markdown4,
+       CASE WHEN isfinite(markdown5) OR isinf(markdown5) THEN markdown5 END AS markdown5,
+       CASE WHEN isfinite(cpi) OR isinf(cpi) THEN cpi END AS cpi,
+       CASE WHEN isfinite(unemployment) OR isinf(unemployment) THEN unemployment END AS unemployment
 FROM covariates"""
 
 

@@ -21,7 +21,7 @@ from hierforecast.spec import FEATURES, KEYS, MARKDOWNS, STORE_FILLED, TIME
 STORE_CODES_SQL = "CAST(CASE store_type WHEN 'A' THEN 0 WHEN 'B' THEN 1 WHEN 'C' THEN 2 END AS INTEGER)"
 
 _NAN_FREE = ",\n           ".join(
-    f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS {c}"
+    f"CASE WHEN isfinite({c}) OR isinf({c}) THEN {c} END AS {c}"
     for c in ("temperature", "fuel_price", *MARKDOWNS, "cpi", "unemployment"))
 
 # Covariates with NaN as NULL, markdowns 0 and CPI / unemployment at their
@@ -116,7 +116,7 @@ def fill_markdowns_zero(spark: SparkSession, folder: str) -> DataFrame:
 
 
 FILL_MARKDOWNS_ZERO_SQL = "SELECT store, date, " + ", ".join(
-    f"CASE WHEN {c} IS NULL OR isnan({c}) THEN 0.0 ELSE {c} END AS {c}" for c in MARKDOWNS
+    f"CASE WHEN isfinite({c}) OR isinf({c}) THEN {c} ELSE 0.0 END AS {c}" for c in MARKDOWNS
 ) + " FROM covariates"
 
 
@@ -127,8 +127,8 @@ def fill_median_covariates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 FILL_MEDIAN_COVARIATES_SQL = """
-WITH v AS (SELECT store, date, CASE WHEN isnan(cpi) THEN NULL ELSE cpi END AS cpi,
-                  CASE WHEN isnan(unemployment) THEN NULL ELSE unemployment END AS unemployment
+WITH v AS (SELECT store, date, CASE WHEN isfinite(cpi) OR isinf(cpi) THEN cpi END AS cpi,
+                  CASE WHEN isfinite(unemployment) OR isinf(unemployment) THEN unemployment END AS unemployment
            FROM covariates),
 m AS (SELECT median(cpi) AS mc, median(unemployment) AS mu FROM v)
 SELECT store, date, coalesce(cpi, mc) AS cpi, coalesce(unemployment, mu) AS unemployment FROM v, m"""
@@ -288,7 +288,7 @@ def feature_panel_job(spark: SparkSession, folder: str, out_dir: str | None = No
     return write_table(feat.feature_panel(clean), f"{out}/feature_panel")
 
 
-FEATURE_PANEL_JOB_SQL = f"WITH {FEATURE_PANEL_CTE} SELECT * EXCLUDE (cutoff) FROM feature_panel, holdout"
+FEATURE_PANEL_JOB_SQL = f"WITH {FEATURE_PANEL_CTE} SELECT * FROM feature_panel"
 
 
 def holdout_cutoff(spark: SparkSession, folder: str) -> DataFrame:
@@ -328,7 +328,7 @@ def assemble_features(spark: SparkSession, folder: str) -> DataFrame:
 ASSEMBLE_FEATURES_SQL = f"""
 WITH {FEATURE_PANEL_CTE}
 SELECT store, dept, date,
-       [{', '.join(f'coalesce(CASE WHEN isnan(CAST({c} AS DOUBLE)) THEN NULL ELSE CAST({c} AS DOUBLE) END, 0.0)' for c in FEATURES)}]
+       [{', '.join(f'coalesce(CASE WHEN isfinite(CAST({c} AS DOUBLE)) OR isinf(CAST({c} AS DOUBLE)) THEN CAST({c} AS DOUBLE) END, 0.0)' for c in FEATURES)}]
          AS features,
        weekly_sales AS label
 FROM feature_panel"""
