@@ -20,12 +20,15 @@ def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = (),
     return df.sparkSession.read.parquet(path).select(*df.columns)
 
 
-def write_report_csv(df: DataFrame, path: str) -> None:
-    """Write a small report as one CSV folder with a header line, replacing an earlier run.
+def write_report_csv(df: DataFrame, path: str, single_file: bool = True) -> None:
+    """Write a report as one CSV folder with a header line, replacing an earlier run.
 
-    Values are written with full double precision so they read back exactly.
+    Small reports go to one file; large ones (`single_file=False`) keep one
+    file per partition. Doubles are written in their shortest exact form, so
+    they read back to the same values.
     """
-    (df.coalesce(1).write.mode("overwrite").option("header", True)
+    out = df.coalesce(1) if single_file else df
+    (out.write.mode("overwrite").option("header", True)
        .option("nullValue", "").option("emptyValue", "").csv(path))
 
 
