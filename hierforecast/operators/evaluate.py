@@ -12,16 +12,20 @@ from hierforecast.functions.stats import normal_two_sided_p
 from hierforecast.operators.ordering import global_row_index
 from hierforecast.spec import BASE_METHOD, KEYS, LRV_FLOOR, SIGNIFICANCE_ALPHA, TIME
 
-_ERR = F.col("actual") - F.col("forecast")
+def _error() -> Column:
+    return F.col("actual") - F.col("forecast")
 
 
-def rmse_expr(err: Column = _ERR) -> Column:
-    """Root of the mean squared error, pooled and unweighted."""
+def rmse_expr(err: Column | None = None) -> Column:
+    """Root of the mean squared error (actual - forecast by default), pooled and unweighted."""
+    err = _error() if err is None else err
     return F.sqrt(F.avg(err * err))
 
 
-def mape_expr(err: Column = _ERR, actual: Column = F.col("actual")) -> Column:
+def mape_expr(err: Column | None = None, actual: Column | None = None) -> Column:
     """100 x mean |err / actual| over rows with actual != 0; NULL when there are none."""
+    err = _error() if err is None else err
+    actual = F.col("actual") if actual is None else actual
     return F.lit(100.0) * F.avg(F.when(actual != 0, F.abs(err / actual)))
 
 
