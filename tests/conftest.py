@@ -14,8 +14,14 @@ def data_dir() -> str:
 
 
 @pytest.fixture(scope="session")
-def sf001(data_dir) -> str:
-    return f"{data_dir}/sf0.01"
+def sf0001(data_dir) -> str:
+    return f"{data_dir}/sf0.001"
+
+
+@pytest.fixture(scope="session")
+def odd(data_dir) -> str:
+    """Small tables with NULLs, repeated rows and repeated keys."""
+    return f"{data_dir}/odd"
 
 
 @pytest.fixture(scope="session")
@@ -23,6 +29,7 @@ def spark():
     builder = (SparkSession.builder.master("local[8]").appName("hierforecast-tests")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false")
                .config("spark.driver.memory", "8g"))
     for k, v in RECOMMENDED_CONF.items():
         builder = builder.config(k, v)
@@ -33,3 +40,9 @@ def spark():
         session.conf.set("spark.checkpoint.dir", path)
         session.sparkContext.setCheckpointDir(path)
     yield session
+
+
+@pytest.fixture()
+def scratch() -> str:
+    """A new folder for one test's output."""
+    return tempfile.mkdtemp(prefix="run-", dir="/tmp")
