@@ -196,11 +196,21 @@ filled_sales AS (SELECT store, dept, date, {_fill_sql('weekly_sales', 'store, de
 FILL_SERIES_SALES_SQL = f"WITH {FILLED_SALES_CTE} SELECT * FROM filled_sales"
 
 
-def fill_store_covariates(spark: SparkSession, folder: str) -> DataFrame:
-    """Store attributes and covariates filled per store in (dept, date) order."""
-    joined = ops.joined_panel(tables.current_feed(spark, folder), tables.stores(spark, folder),
-                              tables.covariates(spark, folder), tables.holidays(spark, folder))
-    return ops.fill_nested(joined.select(*KEYS, TIME, *STORE_FILLED), STORE_FILLED)
+def _joined_panel(spark: SparkSession, folder: str) -> DataFrame:
+    return ops.joined_panel(tables.current_feed(spark, folder), tables.stores(spark, folder),
+                            tables.covariates(spark, folder), tables.holidays(spark, folder))
+
+
+def fill_store_covariates(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Store attributes and covariates filled per store in (dept, date) order.
+
+    The joined panel is written once and the fill's three passes read it back,
+    instead of each pass re-reducing and re-joining the feed.
+    """
+    out = out_dir or fresh_dir(spark, "fill_store_covariates")
+    joined = write_table(_joined_panel(spark, folder).select(*KEYS, TIME, *STORE_FILLED),
+                         f"{out}/joined_panel")
+    return ops.fill_nested(joined, STORE_FILLED)
 
 
 FILL_STORE_COVARIATES_SQL = f"""
@@ -273,9 +283,15 @@ def build_clean_panel(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_panel_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Write the clean, gap-filled weekly panel and return it as stored."""
+    """Write the clean, gap-filled weekly panel and return it as stored.
+
+    The joined, sales-filled panel is written as a stage first, so the feed is
+    reduced and joined once, and the store-level fill's passes read that stage.
+    """
     out = out_dir or fresh_dir(spark, "clean_panel")
-    return write_table(build_clean_panel(spark, folder), f"{out}/clean_panel")
+    joined = ops.fill_series(_joined_panel(spark, folder), ("weekly_sales",))
+    staged = write_table(joined, f"{out}/joined_panel")
+    return write_table(ops.fill_nested(staged, STORE_FILLED), f"{out}/clean_panel")
 
 
 CLEAN_PANEL_JOB_SQL = f"WITH {CLEAN_PANEL_CTE} SELECT * FROM clean"
