@@ -7,9 +7,12 @@ from pyspark.sql.types import StructType
 
 
 def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = (),
-                mode: str = "overwrite") -> DataFrame:
+                mode: str = "errorifexists") -> DataFrame:
     """Persist a stage as parquet and return the table read back from storage.
 
+    By default an existing folder is an error rather than replaced, so a job
+    never deletes data it did not write in the same run.
+
     Reading the written table back cuts the lineage, so later stages and
     retried tasks start from stored data instead of recomputing the stage.
     """
@@ -21,14 +24,14 @@ def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = (),
 
 
 def write_report_csv(df: DataFrame, path: str, single_file: bool = True) -> None:
-    """Write a report as one CSV folder with a header line, replacing an earlier run.
+    """Write a report as one CSV folder with a header line; an existing folder is an error.
 
     Small reports go to one file; large ones (`single_file=False`) keep one
     file per partition. Doubles are written in their shortest exact form, so
     they read back to the same values.
     """
     out = df.coalesce(1) if single_file else df
-    (out.write.mode("overwrite").option("header", True)
+    (out.write.mode("errorifexists").option("header", True)
        .option("nullValue", "").option("emptyValue", "").csv(path))
 
 

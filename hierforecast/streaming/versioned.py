@@ -2,26 +2,28 @@
 
 Layout below the root folder:
 
-    <name>/v=<version>/date=<week>/part-*.parquet   rows of one week as of that version
-    _commits/v=<version>/part-*.parquet             the weeks the version rewrote
+    <name>/v=<version>/a=<attempt>/date=<week>/part-*.parquet   rows of one week as of that version
+    _commits/v=<version>/a=<attempt>/part-*.parquet             the weeks the attempt rewrote
 
 A version becomes visible only once its commit rows are written, after all of
 its data. The current rows of a week are those of the latest committed version
-that rewrote it. Data left by a version that failed before its commit is
-ignored and overwritten when the version is written again.
+that rewrote it. Every attempt writes below a new folder of its own, so an
+attempt that failed before its commit is ignored and nothing is overwritten.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, IntegerType, StructField, StructType
+from pyspark.sql.types import DateType, IntegerType, StringType, StructField, StructType
 from pyspark.errors import AnalysisException
 
 PART = "date"
 VERSION = "v"
+ATTEMPT = "a"
 
 
 class WeekVersionedTables:
@@ -33,7 +35,8 @@ class WeekVersionedTables:
         self.schemas = schemas
 
     def _commits(self) -> DataFrame | None:
-        schema = StructType([StructField(PART, DateType()), StructField(VERSION, IntegerType())])
+        schema = StructType([StructField(PART, DateType()), StructField(ATTEMPT, StringType()),
+                             StructField(VERSION, IntegerType())])
         try:
             return self.spark.read.schema(schema).parquet(f"{self.root}/_commits")
         except AnalysisException:  # nothing committed yet
@@ -43,15 +46,16 @@ class WeekVersionedTables:
         commits = self._commits()
         return commits is not None and not commits.where(F.col(VERSION) == version).isEmpty()
 
-    def latest_versions(self, weeks: list[dt.date] | None = None) -> dict[dt.date, int]:
-        """Week -> latest committed version that rewrote it (one small row per week)."""
+    def latest_versions(self, weeks: list[dt.date] | None = None) -> dict[dt.date, tuple[int, str]]:
+        """Week -> (version, attempt) of the latest commit that rewrote it (one small row per week)."""
         commits = self._commits()
         if commits is None:
             return {}
         if weeks is not None:
             commits = commits.where(F.col(PART).isin(weeks))
-        rows = commits.groupBy(PART).agg(F.max(VERSION).alias(VERSION)).collect()
-        return {r[PART]: r[VERSION] for r in rows}
+        latest = F.max(F.struct(VERSION, ATTEMPT)).alias("latest")
+        rows = commits.groupBy(PART).agg(latest).collect()
+        return {r[PART]: (r["latest"][VERSION], r["latest"][ATTEMPT]) for r in rows}
 
     def read(self, name: str, weeks: list[dt.date] | None = None) -> DataFrame:
         """Current rows of a table, for the given weeks or all of them."""
@@ -61,9 +65,9 @@ class WeekVersionedTables:
             return self.spark.createDataFrame([], schema)
         data_cols = [f for f in schema.fields if f.name != PART]
         read_schema = StructType([*data_cols, StructField(VERSION, IntegerType()),
-                                  StructField(PART, DateType())])
-        paths = [f"{self.root}/{name}/{VERSION}={v}/{PART}={d.isoformat()}"
-                 for d, v in sorted(latest.items())]
+                                  StructField(ATTEMPT, StringType()), StructField(PART, DateType())])
+        paths = [f"{self.root}/{name}/{VERSION}={v}/{ATTEMPT}={a}/{PART}={d.isoformat()}"
+                 for d, (v, a) in sorted(latest.items())]
         df = (self.spark.read.schema(read_schema).option("basePath", f"{self.root}/{name}")
               .parquet(*paths))
         return df.select(*schema.fieldNames())
@@ -74,9 +78,10 @@ class WeekVersionedTables:
         Every table must hold all of its rows of each week in `weeks`, and at
         least one row of each.
         """
+        attempt = uuid.uuid4().hex
         for name, df in tables.items():
-            (df.select(*self.schemas[name].fieldNames()).write.mode("overwrite")
-               .partitionBy(PART).parquet(f"{self.root}/{name}/{VERSION}={version}"))
+            (df.select(*self.schemas[name].fieldNames()).write.mode("errorifexists")
+               .partitionBy(PART).parquet(f"{self.root}/{name}/{VERSION}={version}/{ATTEMPT}={attempt}"))
         marker = self.spark.createDataFrame([(w,) for w in weeks], f"{PART} date")
-        (marker.coalesce(1).write.mode("overwrite")
-               .parquet(f"{self.root}/_commits/{VERSION}={version}"))
+        (marker.coalesce(1).write.mode("errorifexists")
+               .parquet(f"{self.root}/_commits/{VERSION}={version}/{ATTEMPT}={attempt}"))
