@@ -7,13 +7,12 @@ and never crosses its group.
 
 from __future__ import annotations
 
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hierforecast.operators.joins import broadcast_if_small
-from hierforecast.operators.ordering import exact_median
+from hierforecast.operators.ordering import exact_medians
 from hierforecast.spec import KEYS, MARKDOWNS, MEDIAN_FILLED, STORE_FILLED, STORE_TYPE_CODES, TIME
 
 # Departments are grouped into blocks of this many ids when a store's
@@ -39,8 +38,9 @@ def fill_constant(df: DataFrame, cols: tuple[str, ...] = MARKDOWNS, value: float
 
 def column_medians(df: DataFrame, cols: tuple[str, ...] = MEDIAN_FILLED) -> DataFrame:
     """One row with the exact median of each column over all rows, copies counted."""
-    medians = [exact_median(df, c) for c in cols]
-    return reduce(lambda a, b: a.crossJoin(b), medians)
+    medians = exact_medians(df, list(cols))
+    schema = ", ".join(f"{c} double" for c in cols)
+    return df.sparkSession.createDataFrame([tuple(medians[c] for c in cols)], schema)
 
 
 def fill_median(df: DataFrame, cols: tuple[str, ...] = MEDIAN_FILLED,

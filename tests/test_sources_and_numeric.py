@@ -1,4 +1,4 @@
-"""Readers, writers and the rounding helper."""
+"""Readers, writers, the rounding helper and exact medians."""
 
 import datetime as dt
 import decimal
@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from hierforecast.functions.numeric import floor_at, round_half_even
+from hierforecast.operators.ordering import exact_median, exact_medians
 from hierforecast.sources.readers import SchemaMismatch, read_covariates, read_sales_feed, read_stores
 from hierforecast.sources.writers import read_report_csv, write_report_csv
 
@@ -73,3 +74,28 @@ def test_round_half_even_matches_exact_decimal(spark, values, d):
 def test_floor_keeps_null(spark):
     got = spark.createDataFrame([(-1.0,), (None,), (2.0,)], "x double").select(floor_at("x").alias("y"))
     assert [r.y for r in got.collect()] == [0.0, None, 2.0]
+
+
+def _median_of(values):
+    clean = sorted(v for v in values if v is not None and not math.isnan(v))
+    if not clean:
+        return None
+    n = len(clean)
+    return (clean[(n - 1) // 2] + clean[n // 2]) / 2.0
+
+
+@pytest.mark.parametrize("band_max", [1_000_000, 40, 1])
+def test_exact_medians_match_sorted_middle(spark, band_max):
+    # Repeats, NULL, NaN, an even and an odd count, and a heavy repeated value.
+    a = [float(i % 37) for i in range(500)] + [None, float("nan"), 3.0, 3.0]
+    b = [float(i) * 0.5 - 40 for i in range(501)] + [7.0] * 2 + [None]
+    rows = [(x, y) for x, y in zip(a, b)]
+    df = spark.createDataFrame(rows, "a double, b double").repartition(5)
+    got = exact_medians(df, ["a", "b"], band_max=band_max)
+    assert got["a"] == _median_of([r[0] for r in rows])
+    assert got["b"] == _median_of([r[1] for r in rows])
+
+
+def test_exact_median_of_no_values_is_null(spark):
+    df = spark.createDataFrame([(None,), (float("nan"),)], "x double")
+    assert exact_median(df, "x").first()["x"] is None
