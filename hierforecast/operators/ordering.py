@@ -119,7 +119,12 @@ def exact_medians(df: DataFrame, cols: list[str],
             s = state[c]
             below, band = int(tally[f"{c}__below"]), int(tally[f"{c}__band"])
             if below <= s["ranks"][0] and s["ranks"][1] < below + band:
-                s.update(lo=bounds[c][0], hi=bounds[c][1], below=below, band=band)
+                if bounds[c][0] == bounds[c][1]:
+                    # One value fills the bracket (a hot value): both middle values are it.
+                    result[c] = bounds[c][0]
+                    del state[c]
+                else:
+                    s.update(lo=bounds[c][0], hi=bounds[c][1], below=below, band=band)
             else:
                 fallback.append(c)
                 del state[c]

@@ -99,3 +99,14 @@ def test_exact_medians_match_sorted_middle(spark, band_max):
 def test_exact_median_of_no_values_is_null(spark):
     df = spark.createDataFrame([(None,), (float("nan"),)], "x double")
     assert exact_median(df, "x").first()["x"] is None
+
+
+@pytest.mark.parametrize("band_max", [1_000_000, 10])
+def test_exact_median_with_a_hot_value(spark, band_max):
+    # One value holds 40% of the rows and is the median; another column's median falls beside it.
+    a = [5.0] * 400 + [float(i) for i in range(-300, 300)]
+    b = [5.0] * 400 + [float(i) for i in range(10, 610)]
+    df = spark.createDataFrame(list(zip(a, b)), "a double, b double").repartition(4)
+    got = exact_medians(df, ["a", "b"], band_max=band_max)
+    assert got["a"] == 5.0
+    assert got == {"a": _median_of(a), "b": _median_of(b)}
