@@ -7,7 +7,6 @@ import math
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from hierforecast.functions.numeric import floor_at, round_half_even
 from hierforecast.operators.ordering import exact_median, exact_medians
