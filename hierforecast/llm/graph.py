@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hierforecast.llm.stages import Stages
+
 # Parts over which the rows of one join key are dealt.
 SALTS = 8
 
@@ -32,17 +34,18 @@ def connected_components(links: DataFrame) -> DataFrame:
     Repeated links, links in both directions and links of a node to itself
     change nothing; rows with a null end are ignored.
     """
-    edges = (links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint())
+    stages = Stages(links.sparkSession, "components")
+    edges = stages.keep(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     before = None
     while True:
         # Larger neighbours of a node move to its smallest neighbour.
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        large = _star(both, least).where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct().checkpoint()
+        large = stages.keep(_star(both, least).where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct())
         # Smaller neighbours of a node, and the node itself, move to the smallest of them.
         least = large.groupBy("a").agg(F.min("b").alias("m"))
         moved = _star(large, least).where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        edges = moved.unionByName(least.select("a", F.col("m").alias("b"))).distinct().checkpoint()
+        edges = stages.keep(moved.unionByName(least.select("a", F.col("m").alias("b"))).distinct())
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == before:
             break

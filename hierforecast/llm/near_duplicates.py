@@ -24,9 +24,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hierforecast.llm.graph import connected_components, salted_join
+from hierforecast.llm.stages import Stages
 from hierforecast.llm.words import Block, blocks, mix
 from hierforecast.operators.joins import broadcast_if_small
-from hierforecast.session import fresh_dir
 
 SIMILARITY = 0.8
 # At similarity 0.8 a pair shares no band with a probability below 0.00003.
@@ -151,8 +151,8 @@ def _similar(pairs: DataFrame, bags: DataFrame, similarity: float) -> DataFrame:
             .where(shared >= similarity * (F.size("of_a") + F.size("of_b") - shared)).select("a", "b"))
 
 
-def near_duplicates(docs: DataFrame, path: str, similarity: float = SIMILARITY) -> DataFrame:
-    """Group `docs` (doc_id, text) into classes of near-duplicates, writing stages below `path`.
+def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """Group `docs` (doc_id, text) into classes of near-duplicates.
 
     Two documents are linked if the weighted Jaccard similarity of their
     five-word shingles (of lower-cased letters and digits) is at least
@@ -162,22 +162,19 @@ def near_duplicates(docs: DataFrame, path: str, similarity: float = SIMILARITY)
     is their own. Rows without an id join classes, too, and have a null class
     only if no document of it has an id.
     """
-    spark = docs.sparkSession
+    stages = Stages(docs.sparkSession, "near-duplicates")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("doc_id", "text").alias("doc_key"), "text")
-    texts.mapInArrow(_sign, "doc_id long, doc_key long, bag long, bands array<long>").write.parquet(f"{path}/signatures")
-    signed = spark.read.parquet(f"{path}/signatures")
+    signed = stages.keep(texts.mapInArrow(_sign, "doc_id long, doc_key long, bag long, bands array<long>"))
 
     # Equal bags count once. A bucket is a band's value; only those of several bags matter.
     entries = (signed.where("bag is not null").groupBy("bag").agg(F.first("bands").alias("bands"))
                .select("bag", F.explode("bands").alias("bucket")))
-    shared = entries.groupBy("bucket").agg(F.min("bag").alias("low"), F.max("bag").alias("high")).where("low <> high").select("bucket")
-    salted_join(entries, shared, "bucket", "bag").write.parquet(f"{path}/buckets")
-    buckets = spark.read.parquet(f"{path}/buckets")
-    keyed = (signed.groupBy("bag").agg(F.min("doc_key").alias("doc_key"))
-             .join(buckets.select("bag").distinct(), "bag", "left_semi").checkpoint())
-    (texts.select("doc_key", "text").join(broadcast_if_small(keyed), "doc_key").dropDuplicates(["bag"]).select("bag", "text")
-     .mapInArrow(_list_shingles, "bag long, shingles array<long>").write.parquet(f"{path}/bags"))
-    labels = _linked_bags(buckets, spark.read.parquet(f"{path}/bags"), similarity)
+    buckets = stages.keep(_with_company(entries, "bag"))
+    keyed = stages.keep(signed.groupBy("bag").agg(F.min("doc_key").alias("doc_key"))
+                        .join(buckets.select("bag").distinct(), "bag", "left_semi"))
+    bags = stages.keep(texts.select("doc_key", "text").join(broadcast_if_small(keyed), "doc_key").dropDuplicates(["bag"])
+                       .select("bag", "text").mapInArrow(_list_shingles, "bag long, shingles array<long>"))
+    labels = _linked_bags(_linkable(buckets, bags, similarity, stages), bags, similarity, stages)
 
     labelled = (signed.join(labels.withColumnRenamed("node", "bag"), "bag", "left")
                 .select("doc_id", "doc_key", F.coalesce("component", "bag").alias("label")))
@@ -188,48 +185,74 @@ def near_duplicates(docs: DataFrame, path: str, similarity: float = SIMILARITY)
                     F.coalesce("class_size", F.lit(1)).alias("class_size")))
 
 
-def _linked_bags(buckets: DataFrame, bags: DataFrame, similarity: float) -> DataFrame:
+def _linkable(buckets: DataFrame, bags: DataFrame, similarity: float, stages: Stages) -> DataFrame:
+    """The entries (bucket, bag, size, shared) of bags that can have a link at all.
+
+    A shingle that no other bag has is never shared, so a bag's other shingles
+    bound its overlap with any bag. This settles most of a crowd whose texts
+    have a passage in common and the rest to themselves.
+    """
+    own = (bags.select("bag", F.explode("shingles").alias("shingle")).groupBy("shingle")
+           .agg(F.min("bag").alias("bag"), F.count("*").alias("n")).where("n = 1").groupBy("bag").agg(F.count("*").alias("own")))
+    sized = stages.keep(bags.select("bag", F.size("shingles").alias("size")).join(own, "bag", "left")
+                        .select("bag", "size", (F.col("size") - F.coalesce("own", F.lit(0))).alias("shared"))
+                        .where(F.col("shared") >= similarity * F.col("size")))
+    return stages.keep(_with_company(buckets.join(sized, "bag"), "bag"))
+
+
+def _with_company(entries: DataFrame, label: str) -> DataFrame:
+    """The entries of buckets in which `label` has several values."""
+    mixed = entries.groupBy("bucket").agg(F.min(label).alias("low"), F.max(label).alias("high")).where("low <> high").select("bucket")
+    return salted_join(entries, mixed, "bucket", "bag")
+
+
+def _linked_bags(buckets: DataFrame, bags: DataFrame, similarity: float, stages: Stages) -> DataFrame:
     """Label the bags (node, component) that are linked to others.
 
-    buckets: (bucket, bag). In each round a bucket's leaders are compared with
+    buckets: (bucket, bag, size, shared). In each round a bucket's leaders are compared with
     all of its bags outside their own component, then leave it; a bucket is
-    settled once what is left of it is one component. Leaders double from round
-    to round, so that every pair that could still join two components is seen.
+    settled once what is left of it is one component. There are four times as
+    many leaders in every round as in the one before, so that every pair that
+    could still join two components is seen in a few rounds.
     """
     part_of = lambda n: F.pmod(F.xxhash64("bag", F.lit(n)), F.lit(n))
-    unsettled, links, leaders = buckets.withColumn("label", F.col("bag")), None, 1
+    unsettled, leaders = buckets.withColumn("label", F.col("bag")), 1
+    links = stages.keep(bags.select(F.col("bag").alias("a"), F.col("bag").alias("b")).limit(0))
+    labels = links.select(F.col("a").alias("node"), F.col("b").alias("component"))
     while True:
         unsettled = unsettled.withColumn("part", part_of(leaders))
-        heads = unsettled.groupBy("bucket", "part").agg(F.min_by(F.struct("bag", "label"), F.xxhash64("bag", "bucket")).alias("head"))
+        bag = F.struct("bag", "label", "size", "shared")
+        heads = unsettled.groupBy("bucket", "part").agg(F.min_by(bag, F.xxhash64("bag", "bucket")).alias("head"))
         # One row for each bucket: at most `leaders` heads.
         heads = heads.groupBy("bucket").agg(F.collect_list("head").alias("heads"))
-        met = salted_join(unsettled, heads, "bucket", "bag").checkpoint()
-        pairs = (met.select("bag", "label", F.explode("heads").alias("head")).where("label <> head.label")
+        met = stages.keep(salted_join(unsettled.drop("part"), heads, "bucket", "bag"))
+        overlap = lambda head: F.least("shared", head["shared"])
+        near = lambda head: ((F.col("label") != head["label"])
+                             & (overlap(head) >= similarity * (F.col("size") + head["size"] - overlap(head))))
+        pairs = (met.select("bag", F.explode(F.filter("heads", near)).alias("head"))
                  .select(F.least("bag", "head.bag").alias("a"), F.greatest("bag", "head.bag").alias("b")).distinct())
-        found = _similar(pairs, bags, similarity).checkpoint()
-        links = found if links is None else links.unionByName(found)
-        labels = connected_components(links)
-        rest = (met.where(~F.exists("heads", lambda head: head["bag"] == F.col("bag"))).select("bucket", "bag")
-                .join(labels.withColumnRenamed("node", "bag"), "bag", "left")
-                .select("bucket", "bag", F.coalesce("component", "bag").alias("label")).checkpoint())
-        split = rest.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high").select("bucket")
-        unsettled = salted_join(rest, split, "bucket", "bag").checkpoint()
+        found = stages.keep(_similar(pairs, bags, similarity))
+        rest = met.where(~F.exists("heads", lambda head: head["bag"] == F.col("bag"))).drop("heads")
+        if not found.isEmpty():
+            links = links.unionByName(found)
+            labels = connected_components(links)
+            rest = (rest.drop("label").join(labels.withColumnRenamed("node", "bag"), "bag", "left")
+                    .select("bucket", "bag", "size", "shared", F.coalesce("component", "bag").alias("label")))
+        unsettled = stages.keep(_with_company(rest, "label"))
         if unsettled.isEmpty():
             return labels
-        leaders *= 2
+        leaders *= 4
 
 
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """The class of near-duplicates that each document belongs to: doc_id, class_id, class_size."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    return near_duplicates(docs, fresh_dir(spark, "near-duplicates")).select("doc_id", "class_id", "class_size")
+    return near_duplicates(docs).select("doc_id", "class_id", "class_size")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each class, the one with the smallest doc_id, with its columns as they are."""
-    classes = near_duplicates(docs, path := fresh_dir(spark, "near-duplicates"))
-    classes.where("class_size > 1").write.parquet(f"{path}/classes")
-    shared = spark.read.parquet(f"{path}/classes")
+    shared = Stages(spark, "near-duplicates").keep(near_duplicates(docs).where("class_size > 1"))
     first = shared.groupBy("class_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "doc_key")).alias("first"))
     kept = first.select(F.col("first.doc_key").alias("_key"))
     dropped = shared.select(F.col("doc_key").alias("_key")).distinct().join(kept, "_key", "left_anti")

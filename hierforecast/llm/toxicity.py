@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hierforecast.llm.stages import Stages, sample_rows
 from hierforecast.llm.words import HashSet, blocks
 from hierforecast.operators.joins import broadcast_if_small
 
@@ -33,7 +34,7 @@ IDENTITY_TERMS = (
     ("femmes", "hommes"), ("chrétiens", "musulmans", "juifs"),
     ("mujeres", "hombres"), ("cristianos", "musulmanes", "judíos"),
 )
-# Labelled texts that the model is fitted on at most, the first by the hash of their id.
+# About so many labelled texts are used for fitting at most.
 MAX_TRAINING_TEXTS = 20_000
 MAX_FEATURES = 2000
 MIN_SCORE = 0.3
@@ -132,11 +133,11 @@ def _fit(toxic: np.ndarray, row: np.ndarray, feature: np.ndarray, pairs: list[np
 def fit_toxicity(labelled: DataFrame, fairness: float = 1.0, max_texts: int = MAX_TRAINING_TEXTS, max_features: int = MAX_FEATURES) -> ToxicityModel:
     """Fit the model on `labelled` (text, toxic 0 or 1); rows without a label are ignored.
 
-    At most `max_texts` texts are used, picked by a hash of their content. If
+    About `max_texts` texts are used at most, picked by a hash of their content. If
     only one label occurs, every text gets that label's share as its score.
     """
     texts = labelled.where("toxic is not null").select(F.coalesce("text", F.lit("")).alias("text"), F.col("toxic").cast("long").alias("toxic"))
-    picked = texts.withColumn("_order", F.xxhash64("text")).orderBy("_order").limit(max_texts).drop("_order").checkpoint()
+    picked = Stages(labelled.sparkSession, "toxicity").keep(sample_rows(texts, "text", max_texts))
     n, n_toxic = picked.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     if n_toxic in (0, n):
         return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), float(np.log((n_toxic + 1) / (n - n_toxic + 1))))
@@ -156,19 +157,21 @@ def fit_toxicity(labelled: DataFrame, fairness: float = 1.0, max_texts: int = MA
             yield pa.RecordBatch.from_pydict({"toxic": batch["toxic"], "own": pa.array(lists[0], pa.list_(pa.int64())),
                                               "swapped": pa.array(lists[1], pa.list_(pa.int64()))})
 
-    rows = picked.mapInArrow(known, "toxic long, own array<long>, swapped array<long>").toArrow().to_pydict()
-    flat = lambda lists: (np.repeat(np.arange(len(lists)), [len(x) for x in lists]), np.array([f for x in lists for f in x], np.int64))
-    changed = [(set(a) - set(b), set(b) - set(a)) for a, b in zip(rows["own"], rows["swapped"], strict=True) if a != b]
-    pairs = [(i, f, sign) for i, (gone, come) in enumerate(changed) for fs, sign in ((gone, 1), (come, -1)) for f in fs]
+    rows = picked.mapInArrow(known, "toxic long, own array<long>, swapped array<long>").toArrow().combine_chunks()
+    toxic, own, swapped = (rows[c].combine_chunks() for c in ("toxic", "own", "swapped"))
+    pairs = [(i, f, sign) for i in np.flatnonzero([a != b for a, b in zip(own, swapped, strict=True)])
+             for one, two, sign in ((own, swapped, 1), (swapped, own, -1)) for f in set(one[i].as_py()) - set(two[i].as_py())]
     pairs = np.array(pairs, np.int64).reshape(-1, 3).T
-    return ToxicityModel(keys, *_fit(np.array(rows["toxic"], float), *flat(rows["own"]), pairs, len(keys), fairness))
+    pairs[0] = np.unique(pairs[0], return_inverse=True)[1]
+    text_of = own.value_parent_indices().to_numpy()
+    return ToxicityModel(keys, *_fit(toxic.to_numpy().astype(float), text_of, own.flatten().to_numpy(), pairs, len(keys), fairness))
 
 
 def _fit_on_documents(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Fit on the labelled documents outside the held-out quarter."""
     labels = labels.where(~_held_out(F.col("doc_id"))).where("toxic is not null")
     # Labels are short rows; picking among them first leaves few texts to read.
-    picked = labels.select(F.col("doc_id").alias("_id"), "toxic").orderBy(F.xxhash64("doc_id")).limit(MAX_TRAINING_TEXTS)
+    picked = sample_rows(labels.select(F.col("doc_id").alias("_id"), "toxic"), "_id", MAX_TRAINING_TEXTS)
     return fit_toxicity(docs.select("doc_id", "text").join(broadcast_if_small(picked), F.col("doc_id") == F.col("_id")))
 
 

@@ -82,6 +82,19 @@ class Block:
         till = np.where(longer, self.starts + size, self.starts)
         return np.where(longer, mix((self._sums[till] - self._sums[self.starts]) * inverse[self.starts] + np.uint64(size)), np.uint64(0))
 
+    def part_hashes(self, starts: np.ndarray, size: int) -> np.ndarray:
+        """Hashes of the `size` bytes from each of the places `starts`; equal to a word's hash if they are that word."""
+        inverse = _powers(_capacity(len(self.data)))[1]
+        return mix((self._sums[starts + size] - self._sums[starts]) * inverse[starts])
+
+    def strings(self, words: np.ndarray) -> pa.Array:
+        """The words with these numbers, A-Z as a-z."""
+        sizes = (self.ends - self.starts)[words]
+        data = self.data[spread(self.starts[words], sizes)[1]]
+        data = np.where((data >= 65) & (data < 91), data + 32, data).astype(np.uint8)
+        offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
+        return pa.StringArray.from_buffers(len(words), pa.py_buffer(offsets), pa.py_buffer(data))
+
     def shingles(self, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
         """(text offsets, hashes) of runs of `size` words; a shorter text that has words is one run."""
         h, n = self.hashes, np.diff(self.offsets)

@@ -45,9 +45,9 @@ def rows():
     return rows + [rows[0], rows[-1], (None, "nobody else says this"), (None, out[41])]
 
 
-def test_classes_match_all_pairs(spark, rows, scratch):
+def test_classes_match_all_pairs(spark, rows):
     docs = spark.createDataFrame([(*r, 1) for r in rows], "doc_id long, text string, bag int").repartition(4)
-    got = near_duplicates(docs, scratch).collect()
+    got = near_duplicates(docs).collect()
     assert sorted((str(r.doc_id), str(r.class_id), r.class_size) for r in got) == classes([(i, (t or "").replace("!", "").replace("...", "")) for i, t in rows])
 
 
@@ -75,5 +75,5 @@ def test_components(spark):
     assert got == {i: 0 for i in range(31)} | {100: 100, 101: 100} | {i: 200 for i in range(200, 240)}
 
 
-def test_empty_table(spark, scratch):
-    assert near_duplicates(spark.createDataFrame([], "doc_id long, text string"), scratch).count() == 0
+def test_empty_table(spark):
+    assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
