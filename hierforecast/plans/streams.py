@@ -6,56 +6,48 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hierforecast.plans.feed import CURRENT_SALES_CTE
 from hierforecast.session import apply_recommended_conf, fresh_dir
-from hierforecast.sources.readers import table_path
+from hierforecast.sources.readers import read_sales_feed, table_path
 from hierforecast.sources.schemas import SALES_FEED
-from hierforecast.streaming.feed_state import (
-    CURRENT,
-    SALES_TABLES,
-    TOTALS,
-    TOTALS_TABLES,
-    apply_sales_batch,
-    apply_totals_batch,
-    run_feed_stream,
-)
-from hierforecast.streaming.versioned import WeekVersionedTables
+from hierforecast.streaming import FeedLog, run_feed_stream
 
 
 def feed_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The sales feed files under `source` (a file or a folder of files) as a stream.
+    """The sales feed in `source`, a parquet file or a folder of them, as a stream.
 
-    The path is matched as a glob, because a file stream source lists a
-    folder and would refuse a single file given by name. New files that
-    arrive in the folder are picked up by later micro-batches.
+    What is there is validated first: a missing or mistyped column is an error.
+    New files that arrive in the folder are picked up by later micro-batches.
     """
+    read_sales_feed(spark, source)
+    folder, _, name = source.rstrip("/").rpartition("/")
+    # A stream source reads folders and patterns only; the brackets make a pattern that matches just this name.
+    exact = f"{folder}/[{name[0]}]{name[1:]}"
     reader = spark.readStream.schema(SALES_FEED)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source.rstrip("/") + "*")
+    return reader.parquet(exact)
 
 
-def sales_feed_upsert(spark: SparkSession, folder: str, out_dir: str | None = None,
-                      max_files_per_trigger: int | None = 1) -> DataFrame:
-    """Merge the feed, micro-batch by micro-batch, into the current-sales table; return it."""
+def _streamed(spark: SparkSession, folder: str, name: str, out_dir: str | None, max_files_per_trigger: int | None) -> FeedLog:
     apply_recommended_conf(spark)
-    out = out_dir or fresh_dir(spark, "sales_feed_upsert")
-    tables = WeekVersionedTables(spark, f"{out}/tables", SALES_TABLES)
-    feed = feed_stream(spark, table_path(folder, "weekly_sales"), max_files_per_trigger)
-    run_feed_stream(feed, tables, f"{out}/checkpoint", apply_sales_batch)
-    return tables.read(CURRENT)
+    out = out_dir or fresh_dir(spark, name)
+    log = FeedLog(spark, f"{out}/log")
+    run_feed_stream(feed_stream(spark, table_path(folder, "weekly_sales"), max_files_per_trigger), log, f"{out}/checkpoint")
+    return log
+
+
+def sales_feed_upsert(spark: SparkSession, folder: str, out_dir: str | None = None,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """Merge the feed, micro-batch by micro-batch, into current sales; return them."""
+    return _streamed(spark, folder, "sales_feed_upsert", out_dir, max_files_per_trigger).current_sales()
 
 
 SALES_FEED_UPSERT_SQL = f"WITH {CURRENT_SALES_CTE} SELECT * FROM current_sales"
 
 
 def store_week_totals_stream(spark: SparkSession, folder: str, out_dir: str | None = None,
-                             max_files_per_trigger: int | None = 1) -> DataFrame:
+                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Maintain store-week totals of current sales from the feed stream; return the final table."""
-    apply_recommended_conf(spark)
-    out = out_dir or fresh_dir(spark, "store_week_totals")
-    tables = WeekVersionedTables(spark, f"{out}/tables", TOTALS_TABLES)
-    feed = feed_stream(spark, table_path(folder, "weekly_sales"), max_files_per_trigger)
-    run_feed_stream(feed, tables, f"{out}/checkpoint", apply_totals_batch)
-    return tables.read(TOTALS)
+    return _streamed(spark, folder, "store_week_totals", out_dir, max_files_per_trigger).store_week_totals()
 
 
 STORE_WEEK_TOTALS_STREAM_SQL = f"""

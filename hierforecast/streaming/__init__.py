@@ -1,16 +1,6 @@
-"""Incremental maintenance of current sales and store-week totals from the sales feed.
+"""Incremental merging of the sales feed."""
 
-The feed is read as a Structured Streaming source; every micro-batch is merged
-into tables partitioned by week, rewriting only the weeks the batch touches.
-Each merge is committed as a numbered version, so a batch that is delivered
-again after a failure is recognised and skipped.
-"""
+from hierforecast.streaming.feed_log import FeedLog
+from hierforecast.streaming.feed_state import run_feed_stream
 
-from hierforecast.streaming.versioned import WeekVersionedTables
-from hierforecast.streaming.feed_state import (
-    apply_sales_batch,
-    apply_totals_batch,
-    run_feed_stream,
-)
-
-__all__ = ["WeekVersionedTables", "apply_sales_batch", "apply_totals_batch", "run_feed_stream"]
+__all__ = ["FeedLog", "run_feed_stream"]

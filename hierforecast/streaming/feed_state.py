@@ -1,116 +1,33 @@
-"""Merging feed batches into the current-sales and store-week totals tables.
-
-A batch is first reduced to the latest row of each series-week it carries.
-Only the weeks it touches are read back, merged and rewritten, so the work of
-a batch grows with the weeks it reaches (late rows reach old weeks), not with
-the whole table. Merging keeps, per series-week, the row with the latest
-`recorded_at`; that rule is commutative, associative and idempotent, so the
-result does not depend on how the feed is cut into batches or in which order
-they arrive.
-"""
+"""Running the sales feed as a stream into a feed log."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import threading
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, DoubleType, DateType, StructField, StructType
-
-from hierforecast.operators.feed import SALES_KEY, current_sales, reject_null_keys
-from hierforecast.sources.schemas import SALES_FEED
-from hierforecast.streaming.versioned import PART, WeekVersionedTables
-
-CURRENT = "current_sales"
-TOTALS = "store_week_totals"
-
-TOTALS_SCHEMA = StructType([
-    StructField("store", LongType()),
-    StructField("date", DateType()),
-    StructField("total_sales", DoubleType()),
-    StructField("n_series", LongType()),
-    StructField("n_records", LongType()),
-])
-
-SALES_TABLES = {CURRENT: SALES_FEED}
-TOTALS_TABLES = {CURRENT: SALES_FEED, TOTALS: TOTALS_SCHEMA}
-
-
-def _touched_weeks(batch: DataFrame) -> list:
-    # One row per distinct week: bounded by the calendar, not by the data.
-    return [r[PART] for r in batch.select(PART).distinct().collect()]
-
 
-def _merged_current(tables: WeekVersionedTables, batch: DataFrame, weeks: list) -> DataFrame:
-    latest = current_sales(reject_null_keys(batch)).select(*SALES_FEED.fieldNames())
-    prior = tables.read(CURRENT, weeks)
-    return current_sales(prior.unionByName(latest)).select(*SALES_FEED.fieldNames())
+from hierforecast.streaming.feed_log import FeedLog
 
 
-def apply_sales_batch(tables: WeekVersionedTables, batch: DataFrame, version: int) -> None:
-    """Merge one feed batch into the current-sales table as `version`."""
-    batch = reject_null_keys(batch.select(*SALES_FEED.fieldNames()))
-    weeks = _touched_weeks(batch)
-    if not weeks:
-        return
-    tables.commit(version, {CURRENT: _merged_current(tables, batch, weeks)}, weeks)
+def run_feed_stream(feed: DataFrame, log: FeedLog, checkpoint: str, processing_time: str | None = None):
+    """Append a streaming feed to `log`, micro-batch by micro-batch, and return the query.
 
-
-def store_week_totals(current: DataFrame) -> DataFrame:
-    """Per (store, date): sum of current sales (NULLs skipped) and the number of current series."""
-    return (current.groupBy("store", PART)
-                   .agg(F.sum("weekly_sales").alias("total_sales"),
-                        F.count(F.lit(1)).alias("n_series")))
-
-
-def apply_totals_batch(tables: WeekVersionedTables, batch: DataFrame, version: int) -> None:
-    """Merge one feed batch into current sales and recompute the totals of the weeks it touches.
-
-    Totals are recomputed from the merged current rows, never adjusted by
-    differences, so a correction replaces its old value exactly. The record
-    count adds the batch's rows, copies and corrections included, to the
-    stored count.
+    Progress is kept at `checkpoint`. A micro-batch delivered again after a
+    stop is known by the stream's id and its number and is not applied twice.
+    The id belongs to the checkpoint: other sources, or one that starts over
+    with a new checkpoint, never hide each other's batches. By default the
+    stream ends once it has read what is there; with `processing_time` it runs on.
     """
-    batch = reject_null_keys(batch.select(*SALES_FEED.fieldNames()))
-    weeks = _touched_weeks(batch)
-    if not weeks:
-        return
-    merged = _merged_current(tables, batch, weeks).persist()
-    received = batch.groupBy("store", PART).agg(F.count(F.lit(1)).alias("n_records"))
-    stored = tables.read(TOTALS, weeks).select("store", PART, "n_records")
-    records = (stored.unionByName(received).groupBy("store", PART)
-                     .agg(F.sum("n_records").alias("n_records")))
-    totals = store_week_totals(merged).join(records, ["store", PART], "inner")
-    try:
-        tables.commit(version, {CURRENT: merged, TOTALS: totals}, weeks)
-    finally:
-        merged.unpersist()
+    started, stream = threading.Event(), []
 
+    def each(batch: DataFrame, number: int) -> None:
+        started.wait()
+        log.append(batch, stream[0], number)
 
-def run_feed_stream(feed: DataFrame, tables: WeekVersionedTables, checkpoint: str,
-                    apply: Callable[[WeekVersionedTables, DataFrame, int], None] = apply_sales_batch,
-                    available_now: bool = True, processing_time: str | None = None):
-    """Merge a streaming feed into `tables` micro-batch by micro-batch.
-
-    Progress is checkpointed at `checkpoint`. A micro-batch re-delivered after
-    a stop (same batch id) whose version is already committed is skipped, so
-    nothing is applied twice; one that failed before its commit is applied
-    again from its stored state. With `available_now` the stream processes what
-    the source holds and stops; otherwise it keeps running at `processing_time`
-    and the running query is returned.
-    """
-    def each(batch: DataFrame, batch_id: int) -> None:
-        if tables.committed(batch_id):
-            return
-        batch = batch.persist()
-        try:
-            apply(tables, batch, batch_id)
-        finally:
-            batch.unpersist()
-
-    writer = feed.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
-    if available_now:
-        query = writer.trigger(availableNow=True).start()
+    trigger = {"processingTime": processing_time} if processing_time else {"availableNow": True}
+    query = feed.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    stream.append(query.id)
+    started.set()
+    if not processing_time:
         query.awaitTermination()
-        return query
-    return writer.trigger(processingTime=processing_time or "1 minute").start()
+    return query

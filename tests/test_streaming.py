@@ -13,8 +13,7 @@ from hierforecast.plans.streams import (
     feed_stream,
 )
 from hierforecast.sources.schemas import SALES_FEED
-from hierforecast.streaming import WeekVersionedTables, apply_sales_batch, apply_totals_batch, run_feed_stream
-from hierforecast.streaming.feed_state import CURRENT, SALES_TABLES, TOTALS, TOTALS_TABLES
+from hierforecast.streaming import FeedLog, run_feed_stream
 from tests.oracle import compare, duckdb_result
 
 D1, D2 = dt.date(2021, 3, 5), dt.date(2021, 3, 12)
@@ -41,39 +40,41 @@ def _totals(df):
     return {(r.store, r.date): (r.total_sales, r.n_series, r.n_records) for r in df.collect()}
 
 
-@pytest.mark.parametrize("order", [(BATCH_A, BATCH_B), (BATCH_B, BATCH_A)])
-def test_upsert_result_does_not_depend_on_batch_order(spark, scratch, order):
-    tables = WeekVersionedTables(spark, f"{scratch}/t", SALES_TABLES)
-    for version, rows in enumerate(order):
-        apply_sales_batch(tables, _frame(spark, rows), version)
-    assert _current(tables.read(CURRENT)) == EXPECTED_CURRENT
+@pytest.mark.parametrize("cut", [1, 2, 3, 6])
+@pytest.mark.parametrize("rows", [BATCH_A + BATCH_B, BATCH_B + BATCH_A])
+def test_result_does_not_depend_on_batches_or_their_order(spark, scratch, rows, cut):
+    log = FeedLog(spark, f"{scratch}/t")
+    assert log.current_sales().isEmpty()
+    for number, start in enumerate(range(0, len(rows), cut)):
+        for _ in range(2):  # delivered twice, applied once
+            log.append(_frame(spark, rows[start:start + cut]), "s", number)
+    assert _current(log.current_sales()) == EXPECTED_CURRENT
+    assert _totals(log.store_week_totals()) == EXPECTED_TOTALS
 
 
-def test_upsert_row_by_row_and_reapplied_batch(spark, scratch):
-    tables = WeekVersionedTables(spark, f"{scratch}/t", SALES_TABLES)
-    rows = BATCH_B + BATCH_A
-    for version, row in enumerate(rows):
-        apply_sales_batch(tables, _frame(spark, [row]), version)
-    before = sorted(tables.read(CURRENT).collect())
-    apply_sales_batch(tables, _frame(spark, BATCH_B), len(rows))
-    assert sorted(tables.read(CURRENT).collect()) == before
-    assert _current(tables.read(CURRENT)) == EXPECTED_CURRENT
+def test_all_null_week_total_is_null(spark, scratch):
+    log = FeedLog(spark, f"{scratch}/t")
+    log.append(_frame(spark, [(3, 1, D1, None, False, T1), (3, 2, D1, None, None, T1)]), "s", 0)
+    assert _totals(log.store_week_totals()) == {(3, D1): (None, 2, 2)}
 
 
-def test_totals_absorb_corrections_and_late_rows(spark, scratch):
-    for cut in (1, 2, 3):
-        tables = WeekVersionedTables(spark, f"{scratch}/t{cut}", TOTALS_TABLES)
-        rows = BATCH_A + BATCH_B
-        for version, start in enumerate(range(0, len(rows), cut)):
-            apply_totals_batch(tables, _frame(spark, rows[start:start + cut]), version)
-        assert _totals(tables.read(TOTALS)) == EXPECTED_TOTALS
-        assert _current(tables.read(CURRENT)) == EXPECTED_CURRENT
+def test_two_sources_with_their_own_checkpoints_both_arrive(spark, scratch):
+    log = FeedLog(spark, f"{scratch}/log")
+    for name, rows in (("a", BATCH_A), ("b", BATCH_B)):
+        _frame(spark, rows).write.parquet(f"{scratch}/{name}")
+        run_feed_stream(feed_stream(spark, f"{scratch}/{name}"), log, f"{scratch}/checkpoint-{name}")
+    assert _totals(log.store_week_totals()) == EXPECTED_TOTALS
 
 
-def test_all_null_week_total_is_null(spark, scratch):
-    tables = WeekVersionedTables(spark, f"{scratch}/t", TOTALS_TABLES)
-    apply_totals_batch(tables, _frame(spark, [(3, 1, D1, None, False, T1), (3, 2, D1, None, None, T1)]), 0)
-    assert _totals(tables.read(TOTALS)) == {(3, D1): (None, 2, 2)}
+def test_reads_only_the_named_feed_and_validates_it(spark, scratch):
+    _frame(spark, BATCH_A).write.parquet(f"{scratch}/feed.parquet")
+    _frame(spark, BATCH_B).write.parquet(f"{scratch}/feed.parquet.old")
+    log = FeedLog(spark, f"{scratch}/log")
+    run_feed_stream(feed_stream(spark, f"{scratch}/feed.parquet"), log, f"{scratch}/checkpoint")
+    assert log.store_week_totals().agg(F.sum("n_records")).first()[0] == len(BATCH_A)
+    _frame(spark, BATCH_A).drop("weekly_sales").write.parquet(f"{scratch}/short")
+    with pytest.raises(Exception, match="weekly_sales"):
+        feed_stream(spark, f"{scratch}/short")
 
 
 def _split_feed(spark, folder, out, parts):
@@ -99,26 +100,16 @@ def test_stream_restart_applies_each_file_once(spark, sf0001, scratch):
     paths = _split_feed(spark, sf0001, scratch, 4)
     source = f"{scratch}/incoming"
     os.makedirs(source)
-    tables = WeekVersionedTables(spark, f"{scratch}/state", TOTALS_TABLES)
-    checkpoint = f"{scratch}/checkpoint"
+    log = FeedLog(spark, f"{scratch}/log")
+    run = lambda: run_feed_stream(feed_stream(spark, source, 1), log, f"{scratch}/checkpoint")
 
     _stage(paths[:2], source, ["f0", "f1"])
-    run_feed_stream(feed_stream(spark, source, 1), tables, checkpoint, apply_totals_batch)
+    run()
     # A stop, then new files and a restart from the same checkpoint.
     _stage(paths[2:], source, ["f2", "f3"])
-    run_feed_stream(feed_stream(spark, source, 1), tables, checkpoint, apply_totals_batch)
+    run()
     # A restart with nothing new changes nothing.
-    run_feed_stream(feed_stream(spark, source, 1), tables, checkpoint, apply_totals_batch)
-
-    compare(tables.read(TOTALS), sf0001, STORE_WEEK_TOTALS_STREAM_SQL)
-    compare(tables.read(CURRENT), sf0001, SALES_FEED_UPSERT_SQL)
-
+    run()
 
-def test_whole_feed_in_one_batch(spark, sf0001, scratch):
-    tables = WeekVersionedTables(spark, f"{scratch}/state", TOTALS_TABLES)
-    feed = spark.read.parquet(f"{sf0001}/weekly_sales.parquet")
-    apply_totals_batch(tables, feed, 0)
-    assert tables.committed(0)
-    assert not tables.committed(1)
-    want = duckdb_result(sf0001, STORE_WEEK_TOTALS_STREAM_SQL)["n_records"].sum()
-    assert tables.read(TOTALS).agg(F.sum("n_records")).first()[0] == want
+    compare(log.store_week_totals(), sf0001, STORE_WEEK_TOTALS_STREAM_SQL)
+    compare(log.current_sales(), sf0001, SALES_FEED_UPSERT_SQL)
