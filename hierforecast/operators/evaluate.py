@@ -110,7 +110,7 @@ def _block_cross_sums(q_by_method: dict, n_by_method: dict):
     return fn
 
 
-def long_run_variance(pairs: DataFrame, block_rows: int = 65536) -> DataFrame:
+def long_run_variance(pairs: DataFrame, block_rows: int = 65536, max_lag: int | None = None) -> DataFrame:
     """Newey-West variance of d = baseline_error^2 - method_error^2 per method.
 
     d is one sequence per method in (store, dept, date) order; lags cross
@@ -118,6 +118,7 @@ def long_run_variance(pairs: DataFrame, block_rows: int = 65536) -> DataFrame:
     sequence is cut into blocks of `block_rows` rows, each block also gets
     the previous block's last q values, and each block's lagged products are
     summed in one vectorised task. Only per-method scalars reach the driver.
+    `max_lag` is the number of lags, by default the cube root of n.
     Returns method, n, max_lag, mean_d, gamma0, lrv.
     """
     d = (F.col("baseline_error") * F.col("baseline_error")
@@ -129,7 +130,7 @@ def long_run_variance(pairs: DataFrame, block_rows: int = 65536) -> DataFrame:
     if not summary:
         return spark.createDataFrame([], "method string, n long, max_lag int, mean_d double, "
                                          "gamma0 double, lrv double")
-    q_by = {m: max_lag_for(n) for m, (n, _) in summary.items()}
+    q_by = {m: max_lag_for(n) if max_lag is None else max_lag for m, (n, _) in summary.items()}
     n_by = {m: n for m, (n, _) in summary.items()}
     block = max(block_rows, max(q_by.values()) + 1)
 
@@ -162,14 +163,14 @@ def long_run_variance(pairs: DataFrame, block_rows: int = 65536) -> DataFrame:
 
 
 def dm_test(pairs: DataFrame, baseline: str = "bottom_up",
-            alpha: float = SIGNIFICANCE_ALPHA) -> DataFrame:
+            alpha: float = SIGNIFICANCE_ALPHA, max_lag: int | None = None) -> DataFrame:
     """Diebold-Mariano statistic, two-sided normal p-value and verdict per method.
 
     dm_stat = mean(d) / sqrt(lrv / n), d = baseline_error^2 - method_error^2, so a
     positive statistic means the method has smaller squared errors. The verdict
     is 'better' or 'worse' by the sign when p < alpha, else 'not_significant'.
     """
-    lrv = long_run_variance(pairs)
+    lrv = long_run_variance(pairs, max_lag=max_lag)
     stat = F.col("mean_d") / F.sqrt(F.col("lrv") / F.col("n"))
     out = lrv.select(F.lit(baseline).alias("baseline"), "method", "n", "max_lag",
                      stat.alias("dm_stat"))
