@@ -27,6 +27,12 @@ def _star(edges: DataFrame, least: DataFrame) -> DataFrame:
     return salted_join(edges, least, "a", "b")
 
 
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node that points at another points at one only, and nothing points at it."""
+    ends = edges.select("a", F.lit(1).alias("out")).unionByName(edges.select(F.col("b").alias("a"), F.lit(0).alias("out")))
+    return not ends.groupBy("a").agg(F.sum("out").alias("outs"), F.min("out").alias("least")).where("outs > 1 or outs = 1 and least = 0").count()
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Label the nodes of `links` (a long, b long) with the smallest node of their component.
 
@@ -36,8 +42,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     stages = Stages(links.sparkSession, "components")
     edges = stages.keep(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    before = None
-    while True:
+    while not _are_stars(edges):
         # Larger neighbours of a node move to its smallest neighbour.
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
@@ -46,9 +51,5 @@ def connected_components(links: DataFrame) -> DataFrame:
         least = large.groupBy("a").agg(F.min("b").alias("m"))
         moved = _star(large, least).where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
         edges = stages.keep(moved.unionByName(least.select("a", F.col("m").alias("b"))).distinct())
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before:
-            break
-        before = state
     stars = edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
     return stars.unionByName(stars.select(F.col("component").alias("node"), "component").distinct())

@@ -141,14 +141,14 @@ def _list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def _similar(pairs: DataFrame, bags: DataFrame, similarity: float) -> DataFrame:
-    """The pairs (a, b) whose bags' weighted Jaccard similarity is at least `similarity`."""
+    """The pairs (a, b, and any other columns) whose bags' weighted Jaccard similarity is at least `similarity`."""
     one = bags.select(F.col("bag").alias("a"), F.col("shingles").alias("of_a"))
     two = bags.select(F.col("bag").alias("b"), F.col("shingles").alias("of_b"))
     shared = F.size(F.array_intersect("of_a", "of_b"))
     # Sizes first: bags of too different sizes can't be similar, and needn't be intersected.
     small, large = F.least(F.size("of_a"), F.size("of_b")), F.greatest(F.size("of_a"), F.size("of_b"))
     return (pairs.join(one, "a").join(two, "b").where(small >= similarity * large)
-            .where(shared >= similarity * (F.size("of_a") + F.size("of_b") - shared)).select("a", "b"))
+            .where(shared >= similarity * (F.size("of_a") + F.size("of_b") - shared)).select(pairs.columns))
 
 
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -207,18 +207,18 @@ def _with_company(entries: DataFrame, label: str) -> DataFrame:
 
 
 def _linked_bags(buckets: DataFrame, bags: DataFrame, similarity: float, stages: Stages) -> DataFrame:
-    """Label the bags (node, component) that are linked to others.
+    """Label all `bags` (node, component) so that linked ones have one label.
 
     buckets: (bucket, bag, size, shared). In each round a bucket's leaders are compared with
     all of its bags outside their own component, then leave it; a bucket is
     settled once what is left of it is one component. There are four times as
     many leaders in every round as in the one before, so that every pair that
-    could still join two components is seen in a few rounds.
+    could still join two components is seen in a few rounds. A round's links join
+    components, so only their labels are gathered into larger ones, not all links anew.
     """
     part_of = lambda n: F.pmod(F.xxhash64("bag", F.lit(n)), F.lit(n))
     unsettled, leaders = buckets.withColumn("label", F.col("bag")), 1
-    links = stages.keep(bags.select(F.col("bag").alias("a"), F.col("bag").alias("b")).limit(0))
-    labels = links.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    labels = bags.select(F.col("bag").alias("node"), F.col("bag").alias("component"))
     while True:
         unsettled = unsettled.withColumn("part", part_of(leaders))
         bag = F.struct("bag", "label", "size", "shared")
@@ -229,21 +229,27 @@ def _linked_bags(buckets: DataFrame, bags: DataFrame, similarity: float, stages:
         overlap = lambda head: F.least("shared", head["shared"])
         near = lambda head: ((F.col("label") != head["label"])
                              & (overlap(head) >= similarity * (F.col("size") + head["size"] - overlap(head))))
-        pairs = (met.select("bag", F.explode(F.filter("heads", near)).alias("head"))
-                 .select(F.least("bag", "head.bag").alias("a"), F.greatest("bag", "head.bag").alias("b")).distinct())
+        pairs = (met.select("bag", "label", F.explode(F.filter("heads", near)).alias("head"))
+                 .select(F.least("bag", "head.bag").alias("a"), F.greatest("bag", "head.bag").alias("b"),
+                         F.least("label", "head.label").alias("low"), F.greatest("label", "head.label").alias("high")).distinct())
         found = stages.keep(_similar(pairs, bags, similarity))
         rest = met.where(~F.exists("heads", lambda head: head["bag"] == F.col("bag"))).drop("heads")
         if not found.isEmpty():
-            links = links.unionByName(found)
-            labels = connected_components(links)
-            rest = (rest.drop("label").join(labels.withColumnRenamed("node", "bag"), "bag", "left")
-                    .select("bucket", "bag", "size", "shared", F.coalesce("component", "bag").alias("label")))
+            joined = connected_components(found.select(F.col("low").alias("a"), F.col("high").alias("b")))
+            labels = stages.keep(_relabel(labels, "component", joined, "node"))
+            rest = _relabel(rest, "label", joined, "bag")
         unsettled = stages.keep(_with_company(rest, "label"))
         if unsettled.isEmpty():
             return labels
         leaders *= 4
 
 
+def _relabel(rows: DataFrame, label: str, joined: DataFrame, spread_by: str) -> DataFrame:
+    """`rows` with the labels that have been joined to others replaced by their component's."""
+    moved = joined.select(F.col("node").alias(label), F.col("component").alias("_to"))
+    return salted_join(rows, moved, label, spread_by, "left").withColumn(label, F.coalesce("_to", label)).drop("_to")
+
+
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """The class of near-duplicates that each document belongs to: doc_id, class_id, class_size."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
