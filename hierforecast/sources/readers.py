@@ -4,14 +4,15 @@ Columns are matched by name, never by position. A declared column that is
 missing or stored with another type is an error; extra columns are dropped.
 Parquet files are checked from their footers before any data is read. CSV
 files are read as text with their header and cast by name, with both `NA`
-and an empty cell read as NULL.
+and an empty cell read as NULL. Their column names may lack underscores, and
+blanks around text are kept.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructType, TimestampNTZType, TimestampType
+from pyspark.sql.types import DoubleType, StringType, StructType, TimestampNTZType, TimestampType
 
 from hierforecast.functions.numeric import nan_to_null
 from hierforecast.sources import schemas
@@ -21,6 +22,12 @@ class SchemaMismatch(ValueError):
     """A stored table does not carry the declared columns and types."""
 
 
+# Other headers that CSV files use.
+CSV_HEADERS = {"store_type": "type", "store_size": "size"}
+# Values for columns that a CSV file may lack. Rows recorded at one time don't correct each other.
+CSV_DEFAULTS = {"is_holiday": None, "recorded_at": "1970-01-01 00:00:00"}
+
+
 def table_path(folder: str, name: str) -> str:
     """Location of a named table in a folder of parquet tables."""
     return f"{folder.rstrip('/')}/{name}.parquet"
@@ -47,6 +54,27 @@ def _validate(stored: StructType, declared: StructType, path: str) -> None:
         raise SchemaMismatch(f"{path}: " + "; ".join(problems))
 
 
+def _csv_columns(raw: DataFrame, schema: StructType, path: str) -> list[Column]:
+    plain = lambda name: name.lower().replace("_", "")
+    by_name = {plain(c): c for c in raw.columns}
+    cols, missing = [], []
+    for f in schema.fields:
+        header = by_name.get(plain(f.name)) or by_name.get(CSV_HEADERS.get(f.name))
+        if header:
+            cell = F.col(f"`{header}`")
+            text = cell if isinstance(f.dataType, StringType) else F.trim(cell)
+            value = F.when(~F.trim(cell).isin("", "NA"), text)
+        elif f.name in CSV_DEFAULTS:
+            value = F.lit(CSV_DEFAULTS[f.name])
+        else:
+            missing.append(f.name)
+            continue
+        cols.append(value.cast(f.dataType).alias(f.name))
+    if missing:
+        raise SchemaMismatch(f"{path}: missing columns {missing}")
+    return cols
+
+
 def read_table(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet",
                nan_as_null: bool = False) -> DataFrame:
     """Read a table and project it onto the declared schema, by column name."""
@@ -57,18 +85,8 @@ def read_table(spark: SparkSession, path: str, schema: StructType, fmt: str = "p
         cols = [F.col(by_name[f.name.lower()]).cast(f.dataType).alias(f.name)
                 for f in schema.fields]
     elif fmt == "csv":
-        raw = (spark.read.option("header", True).option("nullValue", "NA")
-               .option("emptyValue", None).option("inferSchema", False).csv(path))
-        missing = [f.name for f in schema.fields
-                   if f.name.lower() not in {c.lower() for c in raw.columns}]
-        if missing:
-            raise SchemaMismatch(f"{path}: missing columns {missing}")
-        by_name = {c.lower(): c for c in raw.columns}
-        cols = []
-        for f in schema.fields:
-            text = F.trim(F.col(f"`{by_name[f.name.lower()]}`"))
-            text = F.when((text == "") | (text == "NA"), None).otherwise(text)
-            cols.append(text.cast(f.dataType).alias(f.name))
+        raw = spark.read.option("header", True).option("escape", '"').csv(path)
+        cols = _csv_columns(raw, schema, path)
     else:
         raise ValueError(f"unsupported format {fmt}")
     df = raw.select(*cols)

@@ -36,6 +36,18 @@ def test_csv_missing_column_is_an_error(spark, scratch):
         read_stores(spark, f"{scratch}/stores.csv", fmt="csv").collect()
 
 
+def test_csv_stores_keep_blanks_and_take_plain_headers(spark, scratch):
+    _write(f"{scratch}/plain.csv", 'Size,Type,Store,Note\r151315, A ,1,x\rNA,"B, ""new""",2,\r 7,,3,y\r')
+    rows = read_stores(spark, f"{scratch}/plain.csv", fmt="csv").orderBy("store").collect()
+    assert [tuple(r) for r in rows] == [(1, " A ", 151315), (2, 'B, "new"', None), (3, None, 7)]
+
+
+def test_csv_sales_need_no_correction_time(spark, scratch):
+    _write(f"{scratch}/plain_sales.csv", "Store,Dept,Date,Weekly_Sales,IsHoliday\n1,2,2021-01-01,10.5,TRUE\n")
+    row = read_sales_feed(spark, f"{scratch}/plain_sales.csv", fmt="csv").first()
+    assert (row.weekly_sales, row.is_holiday) == (10.5, True) and row.recorded_at is not None
+
+
 def test_parquet_covariates_nan_reads_as_missing(spark, scratch):
     df = spark.createDataFrame(
         [(1, dt.date(2021, 1, 1), float("nan"), 3.1, None, None, None, None, None, 211.0, 7.5, False)],
