@@ -157,10 +157,11 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     Two documents are linked if the weighted Jaccard similarity of their
     five-word shingles (of lower-cased letters and digits) is at least
     `similarity`; classes are the connected groups. One row for each document
-    row: doc_id, doc_key, class_id (the smallest doc_id of its class) and
+    row: doc_id, doc_key, label, class_id (the smallest doc_id of its class) and
     class_size (its rows). Texts without words are like no other: their class
     is their own. Rows without an id join classes, too, and have a null class
-    only if no document of it has an id.
+    only if no document of it has an id. Where ids are missing or repeated,
+    classes can share a class_id; only their label tells them apart.
     """
     stages = Stages(docs.sparkSession, "near-duplicates")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("doc_id", "text").alias("doc_key"), "text")
@@ -181,7 +182,7 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     sizes = (labelled.where("label is not null").groupBy("label")
              .agg(F.min("doc_id").alias("class_id"), F.count("*").alias("class_size")).where("class_size > 1"))
     return (salted_join(labelled, sizes, "label", "doc_key", "left")
-            .select("doc_id", "doc_key", F.when(F.col("class_size").isNull(), F.col("doc_id")).otherwise(F.col("class_id")).alias("class_id"),
+            .select("doc_id", "doc_key", "label", F.when(F.col("class_size").isNull(), F.col("doc_id")).otherwise(F.col("class_id")).alias("class_id"),
                     F.coalesce("class_size", F.lit(1)).alias("class_size")))
 
 
@@ -259,7 +260,7 @@ def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each class, the one with the smallest doc_id, with its columns as they are."""
     shared = Stages(spark, "near-duplicates").keep(near_duplicates(docs).where("class_size > 1"))
-    first = shared.groupBy("class_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "doc_key")).alias("first"))
+    first = shared.groupBy("label").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "doc_key")).alias("first"))
     kept = first.select(F.col("first.doc_key").alias("_key"))
     dropped = shared.select(F.col("doc_key").alias("_key")).distinct().join(kept, "_key", "left_anti")
     key = F.xxhash64(docs["doc_id"].cast("long"), docs["text"])

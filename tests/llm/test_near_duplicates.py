@@ -59,6 +59,13 @@ def test_one_document_of_each_class_stays(spark, rows):
     assert sorted(str(r.doc_id) for r in kept.collect()) == sorted(c for c, _ in expected)
 
 
+def test_classes_without_an_id_of_their_own_each_keep_a_document(spark):
+    text = lambda word: " ".join(f"{word}{i}" for i in range(60))
+    rows = [(None, text("a")), (None, text("a")), (None, text("b")), (None, text("b") + " end"), (1, text("c")), (2, text("c")), (1, text("d")), (3, text("d"))]
+    kept = drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted((str(r.doc_id), r.text[0]) for r in kept) == [("1", "c"), ("1", "d"), ("None", "a"), ("None", "b")]
+
+
 def test_registers_estimate_the_weighted_similarity():
     rng = np.random.default_rng(1)
     shingle = rng.integers(1, 1 << 60, 300).astype(np.uint64)
