@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hierforecast.llm.spans import Span, digest, join_spans, overlaps, redact
+from hierforecast.llm.spans import Span, covered, digest, join_spans, redact
 
 KINDS = ("assign", "access", "hex")
 
@@ -133,7 +133,7 @@ def find_secrets(text: str | None) -> tuple[list[Span], list[Span]]:
             todo.append(layer)
             for kind, a, b in find_patterns(layer.text):
                 span = (kind, int(layer.starts[a]), int(layer.ends[b - 1]))
-                if not overlaps(span, plain) and span not in hidden:
+                if not covered(span, plain) and span not in hidden:
                     hidden.append(span)
     return plain, hidden
 

@@ -19,9 +19,9 @@ def digest(joined: str) -> str:
     return sha256(joined.encode()).hexdigest()
 
 
-def overlaps(span: Span, others: Iterable[Span]) -> bool:
-    """Whether one of the others has the same kind and shares a character."""
-    return any(span[0] == k and span[1] < b and a < span[2] for k, a, b in others)
+def covered(span: Span, others: Iterable[Span]) -> bool:
+    """Whether one of the others has the same kind and holds all its characters."""
+    return any(span[0] == k and a <= span[1] and span[2] <= b for k, a, b in others)
 
 
 def redact(text: str, spans: Iterable[Span]) -> str:
