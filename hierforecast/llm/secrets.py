@@ -8,7 +8,7 @@ that it came from, so a find is reported where it stands in the text.
 
 from __future__ import annotations
 
-import base64
+import binascii
 import bz2
 import lzma
 import re
@@ -32,9 +32,11 @@ _HEX = re.compile(r"[0-9a-f]{16,}")
 
 _URL = re.compile(r"%([0-9A-Fa-f]{2})")
 _UNICODE = re.compile(r"\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})")
-_BASE64 = re.compile(r"[A-Za-z0-9+/_-]{20,}")
-# ASCII without control characters, and what looks like UTF-8.
-_READABLE = re.compile(rb"(?:[\t\n\r\x20-\x7E]|[\xC2-\xF4][\x80-\xBF]{1,3})+")
+# Line breaks don't end a run.
+_BASE64 = re.compile(r"[A-Za-z0-9+/_\r\n-]{20,}")
+_STANDARD = bytes.maketrans(b"-_", b"+/")
+# Secrets and their wraps are ASCII, and no pattern matches less than this.
+_READABLE = re.compile(rb"[\t\n\r\x20-\x7E]{16,}")
 # First bytes of compressed data, and what opens it.
 _COMPRESSED = {
     b"\x1f\x8b": lambda: zlib.decompressobj(31),
@@ -45,6 +47,7 @@ _COMPRESSED = {
     b"BZh": bz2.BZ2Decompressor,
     b"\xfd7zXZ": lzma.LZMADecompressor,
 }
+_PACKED = re.compile(b"|".join(re.escape(magic) for magic in _COMPRESSED))
 # What unpacks to more than this is scanned in parts of this size.
 PART_BYTES = 1 << 24
 
@@ -84,21 +87,50 @@ def _unescape(layer: Layer, pattern: re.Pattern) -> Layer | None:
     return Layer("".join([*pieces, layer.text[at:]]), np.concatenate([*starts, layer.starts[at:]]), np.concatenate([*ends, layer.ends[at:]]))
 
 
-def _unpack(data: bytes, start: int, end: int) -> Iterator[Layer]:
-    """The parts of compressed data; each stands for the whole run it came from."""
-    opener = next((o for magic, o in _COMPRESSED.items() if data.startswith(magic)), None)
-    if not opener:
-        return
+def _unpack(data: memoryview, magic: bytes, starts: np.ndarray, ends: np.ndarray) -> Iterator[Layer]:
+    """The parts of the compressed data that `data` begins with; each stands for all characters it came from.
+
+    starts and ends: the characters behind each byte. What follows the
+    compressed data belongs to it only if it unpacks to several parts.
+    """
     try:
-        unpacker = opener()
+        unpacker = _COMPRESSED[magic]()
         part = unpacker.decompress(data, PART_BYTES)
         while part:
-            yield Layer(part.decode("latin-1"), np.full(len(part), start), np.full(len(part), end))
+            used = len(data) - len(unpacker.unused_data) if unpacker.eof else len(data)
+            yield Layer(part.decode("latin-1"), np.full(len(part), starts[0]), np.full(len(part), ends[used - 1]))
             part = b"" if unpacker.eof else unpacker.decompress(getattr(unpacker, "unconsumed_tail", b""), PART_BYTES)
     except (zlib.error, lzma.LZMAError, OSError, EOFError, ValueError):
         return  # it only looked like compressed data, or its end is missing
 
 
+def _decode(layer: Layer, start: int, run: str) -> Iterator[Layer]:
+    """What is readable or compressed in a run of base64 characters, wherever in the run it begins.
+
+    Words, path parts or lines before it can shift the groups of four
+    characters, so all four ways to group them are tried.
+    """
+    raw = np.frombuffer(run.encode(), np.uint8)
+    place = start + np.flatnonzero(raw > 13)
+    joined = raw[raw > 13].tobytes().translate(_STANDARD)
+    for shift in range(4):
+        size = len(joined) - shift
+        size -= size % 4 == 1
+        if size < 20:
+            return
+        data = binascii.a2b_base64(joined[shift:shift + size] + b"=" * (-size % 4))
+        readable, packed = list(_READABLE.finditer(data)), list(_PACKED.finditer(data))
+        if not (readable or packed):
+            continue
+        # Three bytes come from four characters.
+        first = shift + np.arange(len(data)) * 4 // 3
+        starts, ends = layer.starts[place[first]], layer.ends[place[first + 1]]
+        for m in readable:
+            yield Layer(m[0].decode("ascii"), starts[slice(*m.span())], ends[slice(*m.span())])
+        for m in packed:
+            yield from _unpack(memoryview(data)[m.start():], m[0], starts[m.start():], ends[m.start():])
+
+
 def _unwrap(layer: Layer) -> Iterator[Layer]:
     """All layers directly inside this one."""
     if "%" in layer.text and (inner := _unescape(layer, _URL)):
@@ -106,15 +138,7 @@ def _unwrap(layer: Layer) -> Iterator[Layer]:
     if "\\" in layer.text and (inner := _unescape(layer, _UNICODE)):
         yield inner
     for m in _BASE64.finditer(layer.text):
-        a, b = m.span()
-        run = m[0][:len(m[0]) - (len(m[0]) % 4 == 1)]
-        data = base64.urlsafe_b64decode(run.replace("+", "-").replace("/", "_") + "=" * (-len(run) % 4))
-        if _READABLE.fullmatch(data):
-            # Three bytes come from four characters.
-            first = a + np.arange(len(data)) * 4 // 3
-            yield Layer(data.decode("latin-1"), layer.starts[first], layer.ends[np.minimum(first + 1, b - 1)])
-        else:
-            yield from _unpack(data, int(layer.starts[a]), int(layer.ends[b - 1]))
+        yield from _decode(layer, m.start(), m[0])
 
 
 def find_secrets(text: str | None) -> tuple[list[Span], list[Span]]:
@@ -124,12 +148,14 @@ def find_secrets(text: str | None) -> tuple[list[Span], list[Span]]:
     if not ("%" in text or "\\" in text or _BASE64.search(text)):
         return plain, hidden
     todo = [Layer(text, np.arange(len(text)), np.arange(1, len(text) + 1))]
-    seen = {text}
+    seen = {(text, 0, len(text))}
     while todo:
         for layer in _unwrap(todo.pop()):
-            if layer.text in seen:
+            # The same text elsewhere is another layer: what it hides has to be found there, too.
+            known = (layer.text, int(layer.starts[0]), int(layer.ends[-1]))
+            if known in seen:
                 continue
-            seen.add(layer.text)
+            seen.add(known)
             todo.append(layer)
             for kind, a, b in find_patterns(layer.text):
                 span = (kind, int(layer.starts[a]), int(layer.ends[b - 1]))
