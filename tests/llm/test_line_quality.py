@@ -31,3 +31,11 @@ def test_rules(spark):
     assert kept == {*range(20), 200, 201, None} | {i for i in (205, 206) if not by_id[i].base_failed}
     assert by_id[3].n_boilerplate == 11 == by_id[101].n_boilerplate and by_id[200].n_boilerplate == 0
     assert quality_rules(docs.limit(0)).count() == 0
+
+
+def test_common_lines_of_a_large_host_are_taken_out(spark):
+    rows = [(i, f"first {chr(97 + i)}\n\n  {FOOTER.upper()} \nlast {chr(97 + i)}" if i < 12 else f"page {'x' * (i % 50)} {chr(200 + i)}", "a") for i in range(1500)]
+    docs = spark.createDataFrame([*rows, (-1, FOOTER, "b"), (-2, None, "a")], "doc_id long, text string, source string")
+    got = {r.doc_id: r for r in quality_rules(docs).collect()}
+    assert all(got[i].n_boilerplate == 11 and got[i].text == f"first {chr(97 + i)}\n\nlast {chr(97 + i)}" for i in range(12))
+    assert all(got[i].text == text for i, text, _ in rows[12:]) and got[-1].text == FOOTER and got[-2].text is None
