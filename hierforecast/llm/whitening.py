@@ -8,13 +8,15 @@ eigenvectors are found on the driver, and a second product projects the vectors.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import StorageLevel
 from pyspark.mllib.linalg import DenseMatrix
-from pyspark.mllib.linalg.distributed import BlockMatrix, IndexedRowMatrix
-from pyspark.mllib.util import MLUtils
-from pyspark.ml.functions import array_to_vector
+from pyspark.mllib.linalg.distributed import BlockMatrix
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +25,7 @@ from hierforecast.llm.stages import Stages
 COMPONENTS = 8
 # Entries are taken in steps of 1 / SCALE: whole numbers make sums exact and matrix blocks small.
 SCALE = 1024
+MOST_STEPS = 2.0 ** 52
 BLOCK_ROWS = 1024
 # Blocks multiplied in one task.
 TASK_BLOCKS = 64
@@ -50,64 +53,101 @@ def _multiply(left: BlockMatrix, right: BlockMatrix, parts: int = 1) -> BlockMat
     return BlockMatrix(product, left.rowsPerBlock, right.colsPerBlock)
 
 
-def _rows_of(block: tuple[tuple[int, int], DenseMatrix]):
-    (number, _), matrix = block
-    for place, row in enumerate(matrix.toArray().tolist()):
-        yield number * BLOCK_ROWS + place, row
+def _cut(scale: int):
+    """Turn vectors into blocks of BLOCK_ROWS at most, all of one length: their ids, entries in steps, and sums."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch["embedding"]
+            sizes = pc.fill_null(pc.list_value_length(lists), 0).to_numpy()
+            entries = np.floor(lists.flatten().to_numpy(zero_copy_only=False).astype(np.float64) * scale)  # nulls are NaN
+            first = np.cumsum(sizes) - sizes
+            for size in np.unique(sizes[sizes > 0]):
+                rows = np.flatnonzero(sizes == size)
+                x = entries[first[rows][:, None] + np.arange(size)]
+                usable = (np.abs(x) < MOST_STEPS).all(axis=1)
+                rows, x = rows[usable], x[usable].astype(np.int64)
+                for at in range(0, len(rows), BLOCK_ROWS):
+                    part = x[at:at + BLOCK_ROWS]
+                    yield pa.RecordBatch.from_pydict({
+                        "vec_ids": pa.array([batch["vec_id"].take(pa.array(rows[at:at + BLOCK_ROWS])).to_pylist()], pa.list_(batch["vec_id"].type)),
+                        "size": [int(size)], "n": [len(part)], "x": [part.tobytes()], "sums": [part.sum(axis=0)]})
+
+    return cut
+
+
+def _centred(x: bytes, centre: np.ndarray) -> np.ndarray:
+    return np.frombuffer(x, np.int64).reshape(-1, len(centre)) - centre
+
+
+def _project(centre: np.ndarray, rest: np.ndarray, shift: np.ndarray, n: int):
+    """Back from blocks to a row for each vector."""
+
+    def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for ids, x, product in zip(*(batch[c] for c in ("vec_ids", "x", "product")), strict=True):
+                x = _centred(x.as_py(), centre)
+                whitened = np.frombuffer(product.as_py()).reshape(BLOCK_ROWS, -1)[:len(x)] - shift
+                far = ((x * float(n) - rest) ** 2).sum(axis=1)
+                deviation = ((x * n - rest) ** 2).sum(axis=1)
+                yield pa.RecordBatch.from_pydict({
+                    "vec_id": ids.values, "deviation": pa.array(deviation, mask=far > 2.0 ** 63 * (1 - 1e-9)),
+                    "whitened": pa.ListArray.from_arrays(pa.array(np.arange(len(x) + 1) * len(shift), pa.int32()),
+                                                         pa.array(whitened.ravel(), mask=np.isnan(whitened.ravel())))})
+
+    return project
 
 
 def whiten(vectors: DataFrame, components: int = COMPONENTS, scale: int = SCALE) -> Whitened:
     """Whiten all `vectors` (vec_id, embedding) along their first principal components.
 
-    Rows whose embedding is null, empty or has a null, NaN or infinite entry are
-    left out, and so are embeddings of another length than most. Repeated rows
-    count as often as they come. A component without variance has null entries
-    in `whitened` and in the error.
+    Rows whose embedding is null, empty or has a null, NaN, infinite or (beyond
+    2^52 steps) huge entry are left out, and so are embeddings of another length
+    than most. Repeated rows count as often as they come. A component without
+    variance has null entries in `whitened`, and no part in the error.
     """
     spark, stages = vectors.sparkSession, Stages(vectors.sparkSession, "whitening")
-    limit = F.lit(float("inf"))
-    entry = F.col("embedding").cast("array<double>")
-    usable = (F.size("embedding") > 0) & F.forall(entry, lambda c: c.isNotNull() & ~F.isnan(c) & (F.abs(c) < limit))
-    # The id's upper bits number the partition, its lower 33 bits the row in it.
-    place = F.monotonically_increasing_id()
-    steps = stages.keep(vectors.where(F.coalesce(usable, F.lit(False)))
-                        .select("vec_id", F.transform(entry, lambda c: F.floor(c * scale)).alias("x"), place.alias("place")))
+    kind = vectors.schema["vec_id"].dataType.simpleString()
+    cut = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding")).mapInArrow(
+        _cut(scale), f"vec_ids array<{kind}>, size long, n long, x binary, sums array<long>")
+    # The id's upper bits number the partition, its lower 33 bits the block in it.
+    blocks = stages.keep(cut.withColumn("place", F.monotonically_increasing_id()))
     in_part = F.col("place").bitwiseAND((1 << 33) - 1)
-    sums = (steps.select(F.size("x").alias("size"), in_part.alias("in_part"), F.posexplode("x").alias("at", "x"))
-            .groupBy("size", "at").agg(F.count("*").alias("n"), F.sum("x").alias("sum"), F.max("in_part").alias("last")).collect())  # a row for each dimension
+    sums = (blocks.select("size", "n", in_part.alias("in_part"), F.shiftrightunsigned("place", 33).alias("part"), F.posexplode("sums").alias("at", "sum"))
+            .groupBy("size", "at").agg(F.sum("n").alias("n"), F.sum("sum").alias("sum"), F.max("in_part").alias("last"), F.max("part").alias("parts"))
+            .collect())  # a row for each dimension
     if not sums:
-        return Whitened(steps.select("vec_id", F.lit(0).cast("long").alias("deviation"), F.array().cast("array<double>").alias("whitened")), 0, [], None)
+        return Whitened(spark.createDataFrame([], f"vec_id {kind}, deviation long, whitened array<double>"), 0, [], None)
     _, size = max((r["n"], r["size"]) for r in sums)
     sums = sorted((r for r in sums if r["size"] == size), key=lambda r: r["at"])
-    n, total = sums[0]["n"], [r["sum"] for r in sums]
-    # Rows are centred on the whole numbers nearest to the mean, so products stay exact; what is left of the mean is taken out of them.
-    centre = [round(s / n) for s in total]
-    left = np.array([(s - n * c) / n for s, c in zip(total, centre)])
-    stride = -(-(sums[0]["last"] + 1) // BLOCK_ROWS) * BLOCK_ROWS  # whole blocks for each partition; rows not in use are zeros
-    index = (F.shiftrightunsigned("place", 33) * stride + in_part).alias("index")
-    array = lambda values: F.array(*[F.lit(v) for v in values])
-    centred = steps.where(F.size("x") == size).select(
-        "vec_id", index, F.zip_with("x", array(centre), lambda x, c: x - c).alias("x"))
-    n_blocks = (centred.agg(F.max("index")).first()[0]) // BLOCK_ROWS + 1
-
-    rows = MLUtils.convertVectorColumnsFromML(centred.select("index", array_to_vector(F.col("x").cast("array<double>")).alias("vector")), "vector")
-    matrix = IndexedRowMatrix(rows, n_blocks * BLOCK_ROWS, size).toBlockMatrix(BLOCK_ROWS, size)
+    n, total = sums[0]["n"], np.array([r["sum"] for r in sums])
+    # Vectors are centred on the whole numbers nearest to the mean, so products stay exact; what is left of the mean is taken out of them.
+    centre = np.array([round(int(s) / n) for s in total])
+    rest = total - n * centre
+    left = rest / n
+    width = sums[0]["last"] + 1  # numbers for each partition; a number without a block is a block of zeros
+    blocks = blocks.where(F.col("size") == size).withColumn("number", (F.shiftrightunsigned("place", 33) * width + in_part).cast("int"))
+
+    def matrix_block(row) -> tuple[tuple[int, int], DenseMatrix]:
+        values = np.zeros((BLOCK_ROWS, size))
+        x = _centred(row["x"], centre)
+        values[:len(x)] = x
+        return (row["number"], 0), DenseMatrix(BLOCK_ROWS, size, values.ravel(), True)
+
+    n_blocks = (sums[0]["parts"] + 1) * width
+    matrix = BlockMatrix(blocks.select("number", "x").rdd.map(matrix_block), BLOCK_ROWS, size, n_blocks * BLOCK_ROWS, size)
+    matrix.persist(StorageLevel.MEMORY_AND_DISK)
     scatter = _multiply(matrix.transpose(), matrix, -(-n_blocks // TASK_BLOCKS)).toLocalMatrix().toArray()
     values, directions = np.linalg.eigh(scatter / n - np.outer(left, left))
     values, directions = values[::-1], directions[:, ::-1]
     kept = min(components, size)
     flat = values[:kept] <= max(values[0], 0) * size * np.finfo(float).eps
     whitening = directions[:, :kept] / np.sqrt(np.where(flat, 1, values[:kept]))
-
     right = BlockMatrix(spark.sparkContext.parallelize([((0, 0), DenseMatrix(size, kept, whitening.ravel("F")))], 1), size, kept)
-    projected = _multiply(matrix, right).blocks.flatMap(_rows_of)
-    shift = [None if f else float(s) for f, s in zip(flat, left @ whitening)]
-    projected = stages.keep(spark.createDataFrame(projected, "index long, whitened array<double>"))
-    rest = [s - n * c for s, c in zip(total, centre)]
-    far = F.aggregate(F.zip_with("x", array(rest), lambda x, r: F.try_subtract(F.try_multiply(x, F.lit(n)), r)), F.lit(0).cast("long"),
-                      lambda sum_, d: F.try_add(sum_, F.try_multiply(d, d)))
-    out = stages.keep(centred.select("vec_id", "index", far.alias("deviation")).join(projected, "index")
-                      .select("vec_id", "deviation", F.zip_with("whitened", array(shift).cast("array<double>"), lambda w, s: w - s).alias("whitened")))
+    products = _multiply(matrix, right).blocks.map(lambda b: (b[0][0], bytearray(b[1].toArray().tobytes())))
+    shift = np.where(flat, np.nan, left @ whitening)
+    out = stages.keep(blocks.join(spark.createDataFrame(products, "number int, product binary"), "number").select("vec_ids", "x", "product")
+                      .mapInArrow(_project(centre, rest, shift, n), f"vec_id {kind}, deviation long, whitened array<double>"))
     pairs = [(i, j) for i in range(kept) for j in range(i, kept)]
     found = out.agg(*[F.covar_pop(F.col("whitened")[i], F.col("whitened")[j]) for i, j in pairs]).first()
     errors = [abs(c - (i == j)) for (i, j), c in zip(pairs, found) if c is not None]
