@@ -203,8 +203,9 @@ class TokenCounter:
         self._words = WordTransducer(spec["model"]["vocab"], spec["model"]["merges"])
         tokenizer = Tokenizer.from_file(path)
         self._normalize, self._symbols = tokenizer.normalizer.normalize_str, _character_symbols(tokenizer)
-        newer = [c for known in regex.findall(r"\P{Cn}+", _ALL_CHARS) for c in known if unicodedata.category(c) == "Cn"]
-        self._newer = re.compile(f"[{''.join(newer)}]" if newer else r"(?!)")
+        # Characters that Python's tables don't know yet.
+        self._newer = np.zeros(0x110000, bool)
+        self._newer[[ord(c) for known in regex.findall(r"\P{Cn}+", _ALL_CHARS) for c in known if unicodedata.category(c) == "Cn"]] = True
 
     def count(self, texts: list[str | None]) -> np.ndarray:
         """The number of tokens of each text; a null is an empty text."""
@@ -214,7 +215,7 @@ class TokenCounter:
             for j, part in enumerate(self._special.split(text or "")):
                 total[i] += j > 0
                 for piece in _pieces(part):
-                    parts.append(piece if piece.isascii() else self._composed(piece))
+                    parts.append(piece)
                     owners.append(i)
                     size += len(piece)
                     if size >= _BLOCK_CHARS:
@@ -223,17 +224,16 @@ class TokenCounter:
         np.add.at(total, owners, self._count_parts(parts))
         return total
 
-    def _composed(self, text: str) -> str:
-        # Characters newer than Python's tables are left to the tokenizer.
-        return self._normalize(text) if self._newer.search(text) else unicodedata.normalize("NFC", text)
-
     def _count_parts(self, parts: list[str]) -> np.ndarray:
         if not parts:
             return np.zeros(0, np.int64)
+        # Texts with characters newer than Python's tables are left to the tokenizer.
+        newer = self._newer[_code_points("".join(p for p in parts if not p.isascii()))].any()
+        compose = self._normalize if newer else lambda p: unicodedata.normalize("NFC", p)
         # A capital sigma becomes the same letter everywhere, at the end of a word, too.
-        parts = [p.lower() if p.isascii() else p.replace("Σ", "σ").lower() for p in parts]
+        parts = [p.lower() if p.isascii() else compose(p).replace("Σ", "σ").lower() for p in parts]
         text = "\n".join(parts)
-        chars = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+        chars = _code_points(text)
         symbols = self._symbols[chars]
         if "'" in text:
             a, b, c = (chars[k:len(chars) - 2 + k] for k in range(3)) if len(chars) > 2 else (chars[:0],) * 3
@@ -254,6 +254,10 @@ class TokenCounter:
         return np.bincount(part, counts, len(parts)).astype(np.int64)
 
 
+def _code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+
+
 def _pieces(text: str) -> Iterator[str]:
     """A long text cut before white space or a digit, where a word always ends."""
     at = 0
