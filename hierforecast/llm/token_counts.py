@@ -77,8 +77,8 @@ class WordTransducer:
     the number of tokens at each place in it; later bytes depend on nothing else.
     """
 
-    _BITS = 22
-    _MOST = 1_000_000  # transitions kept from one block of text to the next
+    _BITS = 20
+    _MOST = 300_000  # transitions kept from one block of text to the next
 
     def __init__(self, vocabulary: dict[str, int], merges: list) -> None:
         printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -87,13 +87,13 @@ class WordTransducer:
         self._merged = {}
         for rank, (left, right) in enumerate(merges):
             self._merged.setdefault((vocabulary[left], vocabulary[right]), (rank, vocabulary[left + right]))
-        self._tokens, self._symbols, self._beginnings = {}, {}, {b""}
+        self._vocabulary, self._tokens, self._names, self._beginnings = vocabulary, {}, {}, {b""}
         for name, token in vocabulary.items():
             final = name.endswith(_WORD_END) and name != _WORD_END
             letters = name.removesuffix(_WORD_END) if final else name
             text = bytes(byte[c] for c in letters)
             self._tokens[text, final] = token
-            self._symbols[token] = [vocabulary[c] for c in letters[:-1]] + [vocabulary[letters[-1] + _WORD_END * final]]
+            self._names[token] = name
             self._beginnings.update(text[:k] for k in range(1, len(text)))
         self._fits: dict[tuple, bool] = {}
         self._forget()
@@ -105,11 +105,17 @@ class WordTransducer:
         self._states, self._numbers, self._used = [start], {start: 0}, 0
         self._fits.clear()
 
+    def _symbols(self, token: int) -> list[int]:
+        """The bytes that a token is merged from, the last one with the word's end if the token has it."""
+        name = self._names[token]
+        size = len(name) - len(_WORD_END) if name.endswith(_WORD_END) and name != _WORD_END else len(name)
+        return [*map(self._vocabulary.get, name[:size - 1]), self._vocabulary[name[size - 1:]]]
+
     def _follows(self, before: int | None, token: int) -> bool:
         """Whether merging the bytes of both tokens gives back these tokens."""
         key = before, token
         if key not in self._fits:
-            parts = [*(self._symbols[before] if before is not None else ()), *self._symbols[token]]
+            parts = [s for t in key if t is not None for s in self._symbols(t)]
             while True:
                 found = [(self._merged[pair][0], i) for i, pair in enumerate(zip(parts, parts[1:])) if pair in self._merged]
                 if not found:
