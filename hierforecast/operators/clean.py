@@ -188,11 +188,3 @@ def joined_panel(sales: DataFrame, stores: DataFrame, covariates: DataFrame,
     panel = join_covariates(panel, prepare_covariates(covariates))
     panel = flag_holidays(panel, holidays)
     return panel.select(*KEYS, TIME, "weekly_sales", "is_holiday", *STORE_FILLED)
-
-
-def clean_panel(sales: DataFrame, stores: DataFrame, covariates: DataFrame,
-                holidays: DataFrame) -> DataFrame:
-    """The clean, gap-filled weekly store x department panel."""
-    panel = joined_panel(sales, stores, covariates, holidays)
-    panel = fill_series(panel, ("weekly_sales",))
-    return fill_nested(panel, STORE_FILLED)

@@ -25,9 +25,8 @@ from pyspark.sql import functions as F
 
 from hierforecast.functions.numeric import floor_at
 from hierforecast.operators.hierarchy import roll_up
-from hierforecast.spec import KEYS, RIDGE_ALPHA, RIDGE_MIN_ROWS, TIME
+from hierforecast.spec import KEYS, LEVEL_KEYS, RIDGE_ALPHA, RIDGE_MIN_ROWS, TIME
 
-LEVEL_KEYS = {"dept": KEYS, "store": ("store",), "chain": ()}
 MIN_VARIANCE = 1.0
 
 

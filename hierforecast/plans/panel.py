@@ -276,24 +276,21 @@ SELECT store, dept, date,
 FROM current_sales"""
 
 
-def build_clean_panel(spark: SparkSession, folder: str) -> DataFrame:
-    """The clean panel as a lazy plan over the input tables."""
-    return ops.clean_panel(tables.current_feed(spark, folder), tables.stores(spark, folder),
-                           tables.covariates(spark, folder), tables.holidays(spark, folder))
+def write_clean_panel(joined: DataFrame, out: str) -> DataFrame:
+    """Fill the gaps of a joined panel and write it; return it as stored.
 
-
-def clean_panel_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Write the clean, gap-filled weekly panel and return it as stored.
-
-    The joined, sales-filled panel is written as a stage first, so the feed is
+    The sales-filled panel is written as a stage first, so the feed is
     reduced and joined once, and the store-level fill's passes read that stage.
     """
-    out = out_dir or fresh_dir(spark, "clean_panel")
-    joined = ops.fill_series(_joined_panel(spark, folder), ("weekly_sales",))
-    staged = write_table(joined, f"{out}/joined_panel")
+    staged = write_table(ops.fill_series(joined, ("weekly_sales",)), f"{out}/joined_panel")
     return write_table(ops.fill_nested(staged, STORE_FILLED), f"{out}/clean_panel")
 
 
+def clean_panel_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Write the clean, gap-filled weekly panel and return it as stored."""
+    return write_clean_panel(_joined_panel(spark, folder), out_dir or fresh_dir(spark, "clean_panel"))
+
+
 CLEAN_PANEL_JOB_SQL = f"WITH {CLEAN_PANEL_CTE} SELECT * FROM clean"
 
 
