@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hierforecast.operators import clean as ops
 from hierforecast.operators import features as feat
+from hierforecast.operators.last_year import same_week_last_year as match_last_year
 from hierforecast.operators.model import assemble_features as assemble
 from hierforecast.operators.model import features_as_array
+from hierforecast.operators.ordering import global_row_index
+from hierforecast.operators.response import driver_effects, driver_rows
 from hierforecast.operators.split import holdout_cutoff as find_cutoff
 from hierforecast.operators.split import label_split
 from hierforecast.plans import tables
 from hierforecast.plans.feed import CURRENT_SALES_CTE
 from hierforecast.session import fresh_dir
 from hierforecast.sources.writers import write_table
-from hierforecast.spec import FEATURES, KEYS, MARKDOWNS, STORE_FILLED, TIME
+from hierforecast.spec import FEATURES, KEYS, MARKDOWNS, MEDIAN_FILLED, STORE_FILLED, TIME, WARMUP_ROWS
 
 # Store format codes: 'A' -> 0, 'B' -> 1, 'C' -> 2; anything else NULL.
 STORE_CODES_SQL = "CAST(CASE store_type WHEN 'A' THEN 0 WHEN 'B' THEN 1 WHEN 'C' THEN 2 END AS INTEGER)"
@@ -345,3 +348,62 @@ SELECT store, dept, date,
          AS features,
        weekly_sales AS label
 FROM feature_panel"""
+
+
+def sort_panel(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Write the clean panel's sales in store, department and week order, numbered from 1.
+
+    Files read in order of their names give the rows in order of `position`. Rows
+    are dealt by ranges of all three columns, so a large store is spread over files.
+    """
+    out = out_dir or fresh_dir(spark, "sorted_panel")
+    clean = clean_panel_job(spark, folder, out).select(*KEYS, TIME, "weekly_sales")
+    indexed = global_row_index(clean, [*KEYS, TIME], "before")
+    return write_table(indexed.select((F.col("before") + 1).alias("position"), *KEYS, TIME, "weekly_sales"), f"{out}/sorted")
+
+
+SORT_PANEL_SQL = f"""
+WITH {CLEAN_PANEL_CTE}
+SELECT row_number() OVER (ORDER BY store, dept, date) AS position, store, dept, date, weekly_sales FROM clean"""
+
+
+def same_week_last_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Every current series-week with its sales in the comparable week a year earlier."""
+    return match_last_year(tables.current_feed(spark, folder), tables.holidays(spark, folder))
+
+
+SAME_WEEK_LAST_YEAR_SQL = f"""
+WITH {CURRENT_SALES_CTE},
+named AS (SELECT DISTINCT holiday_date AS date, lower(regexp_replace(holiday_name, '^\\s+|\\s+$', '', 'g')) AS name FROM holidays),
+rows AS (SELECT s.*, (SELECT list(name) FROM named n WHERE n.date = s.date) AS names FROM current_sales s),
+pairs AS (
+    SELECT a.store, a.dept, a.date, max(b.date) AS match_date, max_by(b.weekly_sales, b.date) AS match_sales
+    FROM rows a JOIN rows b ON a.store = b.store AND a.dept = b.dept AND b.weekly_sales IS NOT NULL
+         AND ((a.names IS NULL AND b.names IS NULL AND a.date - b.date >= 364)
+              OR (a.date - b.date >= 300 AND list_has_any(a.names, b.names)))
+    GROUP BY a.store, a.dept, a.date)
+SELECT r.store, r.dept, r.date, p.match_date, p.match_sales
+FROM rows r LEFT JOIN pairs p ON r.store = p.store AND r.dept = p.dept AND r.date = p.date"""
+
+
+def training_median_covariates(spark: SparkSession, folder: str) -> DataFrame:
+    """CPI and unemployment with gaps filled by medians over the weeks before the holdout only."""
+    place = F.row_number().over(Window.partitionBy(*KEYS).orderBy(TIME))
+    modelled = tables.current_feed(spark, folder).select(*KEYS, TIME).withColumn("place", place).where(F.col("place") > WARMUP_ROWS)
+    cov = tables.covariates(spark, folder).select("store", TIME, *MEDIAN_FILLED)
+    return ops.fill_median(cov, MEDIAN_FILLED, fit_on=cov.where(F.col(TIME) < F.lit(find_cutoff(modelled))))
+
+
+TRAINING_MEDIAN_COVARIATES_SQL = f"""
+WITH {FEATURE_PANEL_CTE},
+v AS (SELECT store, date, CASE WHEN isfinite(cpi) OR isinf(cpi) THEN cpi END AS cpi,
+             CASE WHEN isfinite(unemployment) OR isinf(unemployment) THEN unemployment END AS unemployment FROM covariates),
+m AS (SELECT median(cpi) AS mc, median(unemployment) AS mu FROM v, holdout WHERE date < cutoff)
+SELECT store, date, coalesce(cpi, mc) AS cpi, coalesce(unemployment, mu) AS unemployment FROM v, m"""
+
+
+def markdown_response_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Estimate and write each department's response to the five markdowns and to holidays."""
+    out = out_dir or fresh_dir(spark, "markdown_response")
+    rows = driver_rows(tables.current_feed(spark, folder), tables.covariates(spark, folder), tables.holidays(spark, folder))
+    return write_table(driver_effects(write_table(rows, f"{out}/rows")), f"{out}/effects")

@@ -4,16 +4,17 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hierforecast.operators import reconcile as rec
-from hierforecast.operators.evaluate import rmse_expr
+from hierforecast.operators.evaluate import mape_expr, rmse_expr
 from hierforecast.operators.hierarchy import roll_up
 from hierforecast.operators.ranges import coverage, forecast_ranges
+from hierforecast.operators.simulation import simulate_inventory
 from hierforecast.operators.weights import combine_methods, method_weights
 from hierforecast.plans import tables
-from hierforecast.plans.reconciliation import SHARES_CTE
+from hierforecast.plans.reconciliation import RECONCILED_CTE, SHARES_CTE, reconciled_table
 from hierforecast.session import fresh_dir
 from hierforecast.sources.writers import write_table
 from hierforecast.spec import HOLDING_RATE, KEYS, LEAD_TIME_WEEKS, METHODS, SERVICE_Z, STOCKOUT_RATE, TIME
@@ -88,3 +89,35 @@ def forecast_ranges_job(spark: SparkSession, folder: str, out_dir: str | None =
     ranges = write_table(forecast_ranges(test, train), f"{out}/ranges")
     write_table(coverage(ranges), f"{out}/coverage")
     return ranges
+
+
+def inventory_simulation_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Play stock and orders through the holdout under each method; write the table per series and each method's totals."""
+    out = out_dir or fresh_dir(spark, "inventory_simulation")
+    train, test = tables.forecast_split(spark, folder)
+    series = write_table(simulate_inventory(rec.leaves_long(rec.reconcile_leaves(test, train))), f"{out}/series")
+    write_table(series.groupBy("method").agg(*[F.sum(c).alias(c) for c in ("holding_cost", "stockout_cost", "total_cost")]), f"{out}/totals")
+    return series
+
+
+def method_accuracy_by_store_size(spark: SparkSession, folder: str, band: int = 50_000) -> DataFrame:
+    """Accuracy of each method at department and store level by bands of store size (in square feet), also relative to bottom-up."""
+    rows = reconciled_table(spark, folder).where(F.col("level") != "chain")
+    sizes = tables.stores(spark, folder).select("store", (F.floor(F.col("store_size") / band) * band).cast("int").alias("size_from"))
+    scores = (rows.join(sizes, "store", "left").groupBy("method", "level", "size_from")
+              .agg(F.count_distinct("store").alias("n_stores"), F.count("*").alias("n"), rmse_expr().alias("rmse"), mape_expr().alias("mape_pct")))
+    # One row for each method, level and band.
+    baseline = F.max(F.when(F.col("method") == "bottom_up", F.col("rmse"))).over(Window.partitionBy("level", "size_from"))
+    return scores.withColumn("rmse_ratio", F.try_divide("rmse", baseline))
+
+
+METHOD_ACCURACY_BY_STORE_SIZE_SQL = f"""
+WITH {RECONCILED_CTE},
+sized AS (SELECT r.*, CAST(floor(s.store_size / 50000.0) * 50000 AS INTEGER) AS size_from
+          FROM reconciled r LEFT JOIN stores s ON r.store = s.store WHERE level <> 'chain'),
+scores AS (SELECT method, level, size_from, count(DISTINCT store) AS n_stores, count(*) AS n,
+                  sqrt(avg((actual - forecast) * (actual - forecast))) AS rmse,
+                  100.0 * avg(abs((actual - forecast) / actual)) FILTER (WHERE actual <> 0) AS mape_pct
+           FROM sized GROUP BY method, level, size_from)
+SELECT a.*, a.rmse / nullif(b.rmse, 0) AS rmse_ratio
+FROM scores a JOIN scores b ON b.method = 'bottom_up' AND a.level = b.level AND a.size_from IS NOT DISTINCT FROM b.size_from"""
