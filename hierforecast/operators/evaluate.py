@@ -79,47 +79,48 @@ def pair_errors(reconciled: DataFrame, baseline: str = "bottom_up",
     return out
 
 
+def errors_side_by_side(wide: DataFrame, baseline: str = "bottom_up",
+                        methods: tuple[str, ...] = ("top_down", "mint", "erm")) -> DataFrame:
+    """The same pairs from rows that hold every method's forecast in a column of its own, without any shuffle."""
+    error = lambda m: F.col("actual") - F.col(m)
+    rows = wide.select(*KEYS, TIME, error(baseline).alias("baseline_error"), *[error(m).alias(m) for m in methods])
+    return (rows.unpivot([*KEYS, TIME, "baseline_error"], list(methods), "method", "method_error")
+            .select("method", *KEYS, TIME, "baseline_error", "method_error"))
+
+
 def max_lag_for(n: int) -> int:
     """Newey-West bandwidth floor(n^(1/3)) in double precision (n = 1000 gives 9)."""
     return int(n ** (1.0 / 3.0))
 
 
-def _block_cross_sums(q_by_method: dict, n_by_method: dict):
-    """Per block: sum over own rows t of c_t * sum_l w_l c_(t-l), with w_l = 2(1 - l/(q+1)) / (n - l).
+def _block_products(q_by_method: dict):
+    """Per block and lag l the sum over own rows t of c_t * c_(t-l).
 
     The block holds its own rows plus copies of the previous block's last q
     rows, so every lag within reach is present.
     """
     def fn(pdf: pd.DataFrame) -> pd.DataFrame:
         method = pdf["method"].iloc[0]
-        q, n = q_by_method[method], n_by_method[method]
         pdf = pdf.sort_values("i", kind="stable")
         x = pdf["c"].to_numpy(dtype=np.float64)
         own = ~pdf["is_copy"].to_numpy()
         start = int(np.argmax(own)) if own.any() else len(x)
-        total = 0.0
-        for lag in range(1, q + 1):
-            lo = max(start, lag)
-            if lo >= len(x):
-                break
-            w = 2.0 * (1.0 - lag / (q + 1.0)) / (n - lag)
-            total += w * float(np.dot(x[lo:], x[lo - lag:len(x) - lag]))
-        sq = float(np.dot(x[start:], x[start:]))
-        return pd.DataFrame({"method": [method], "block": [int(pdf["block"].iloc[0])],
-                             "cross": [total], "sq": [sq]})
+        lags = range(q_by_method[method] + 1)
+        sums = [float(np.dot(x[lo:], x[lo - lag:len(x) - lag])) if (lo := max(start, lag)) < len(x) else 0.0 for lag in lags]
+        return pd.DataFrame({"method": method, "lag": list(lags), "s": sums})
     return fn
 
 
-def long_run_variance(pairs: DataFrame, block_rows: int = 65536, max_lag: int | None = None) -> DataFrame:
-    """Newey-West variance of d = baseline_error^2 - method_error^2 per method.
+def lagged_products(pairs: DataFrame, block_rows: int = 65536, max_lag: int | None = None) -> DataFrame:
+    """Summed products of d = baseline_error^2 - method_error^2, centred, with itself `lag` rows before.
 
     d is one sequence per method in (store, dept, date) order; lags cross
     series by design. Positions come from a distributed global index; the
     sequence is cut into blocks of `block_rows` rows, each block also gets
     the previous block's last q values, and each block's lagged products are
     summed in one vectorised task. Only per-method scalars reach the driver.
-    `max_lag` is the number of lags, by default the cube root of n.
-    Returns method, n, max_lag, mean_d, gamma0, lrv.
+    `max_lag` is the number of lags q, by default the cube root of n.
+    Returns method, n, max_lag, mean_d, lag (0 to q) and s.
     """
     d = (F.col("baseline_error") * F.col("baseline_error")
          - F.col("method_error") * F.col("method_error"))
@@ -128,38 +129,38 @@ def long_run_variance(pairs: DataFrame, block_rows: int = 65536, max_lag: int |
                seq.groupBy("method").agg(F.count(F.lit(1)).alias("n"), F.avg("d").alias("mean_d")).collect()}
     spark = pairs.sparkSession
     if not summary:
-        return spark.createDataFrame([], "method string, n long, max_lag int, mean_d double, "
-                                         "gamma0 double, lrv double")
+        return spark.createDataFrame([], "method string, n long, max_lag int, mean_d double, lag int, s double")
     q_by = {m: max_lag_for(n) if max_lag is None else max_lag for m, (n, _) in summary.items()}
-    n_by = {m: n for m, (n, _) in summary.items()}
     block = max(block_rows, max(q_by.values()) + 1)
 
-    consts = spark.createDataFrame([(m, float(mean), int(n)) for m, (n, mean) in summary.items()],
-                                   "method string, mean_d double, n long")
+    meta = F.broadcast(spark.createDataFrame([(m, int(n), int(q_by[m]), float(mean)) for m, (n, mean) in summary.items()],
+                                             "method string, n long, max_lag int, mean_d double"))
     indexed = global_row_index(seq, ["method", *KEYS, TIME], "g")
     starts = indexed.groupBy("method").agg(F.min("g").alias("g0"))
-    centred = (indexed.join(F.broadcast(starts), "method").join(F.broadcast(consts), "method")
-                      .select("method", (F.col("g") - F.col("g0")).alias("i"),
+    centred = (indexed.join(F.broadcast(starts), "method").join(meta, "method")
+                      .select("method", "max_lag", (F.col("g") - F.col("g0")).alias("i"),
                               (F.col("d") - F.col("mean_d")).alias("c")))
-    q_col = F.create_map(*[x for m, q in q_by.items() for x in (F.lit(m), F.lit(q))])[F.col("method")]
-    own = centred.select("method", "i", "c", F.floor(F.col("i") / block).cast("long").alias("block"),
-                         F.lit(False).alias("is_copy"))
-    copies = (centred.where((F.col("i") % block) >= F.lit(block) - q_col)
-                     .select("method", "i", "c",
-                             (F.floor(F.col("i") / block) + 1).cast("long").alias("block"),
-                             F.lit(True).alias("is_copy")))
-    sums = (own.unionByName(copies)
-               .groupBy("method", "block")
-               .applyInPandas(_block_cross_sums(q_by, n_by),
-                              "method string, block long, cross double, sq double")
-               .groupBy("method").agg(F.sum("cross").alias("cross"), F.sum("sq").alias("sq")))
-    meta = spark.createDataFrame(
-        [(m, int(n_by[m]), int(q_by[m]), float(summary[m][1])) for m in summary],
-        "method string, n long, max_lag int, mean_d double")
-    return (meta.join(sums, "method")
-                .select("method", "n", "max_lag", "mean_d",
-                        (F.col("sq") / F.col("n")).alias("gamma0"),
-                        F.greatest(F.col("sq") / F.col("n") + F.col("cross"), F.lit(LRV_FLOOR)).alias("lrv")))
+    number = F.floor(F.col("i") / block)
+    own = centred.select("method", "i", "c", number.cast("long").alias("block"), F.lit(False).alias("is_copy"))
+    copies = (centred.where((F.col("i") % block) >= F.lit(block) - F.col("max_lag"))
+                     .select("method", "i", "c", (number + 1).cast("long").alias("block"), F.lit(True).alias("is_copy")))
+    sums = (own.unionByName(copies).groupBy("method", "block")
+               .applyInPandas(_block_products(q_by), "method string, lag int, s double")
+               .groupBy("method", "lag").agg(F.sum("s").alias("s")))
+    return sums.join(meta, "method").select("method", "n", "max_lag", "mean_d", "lag", "s")
+
+
+def newey_west(products: DataFrame, by: tuple[str, ...] = ("method", "n", "max_lag", "mean_d")) -> DataFrame:
+    """Variance of each sequence from its lagged products; lag l weighs 2 (1 - l / (max_lag + 1)) / (n - l)."""
+    lag, n = F.col("lag"), F.col("n")
+    own = F.when(lag == 0, F.col("s") / n).otherwise(0.0)
+    cross = F.when((lag > 0) & (lag < n), 2.0 * (1.0 - lag / (F.col("max_lag") + 1.0)) / F.when(lag < n, n - lag) * F.col("s")).otherwise(0.0)
+    return products.groupBy(*by).agg(F.sum(own).alias("gamma0"), F.greatest(F.sum(own) + F.sum(cross), F.lit(LRV_FLOOR)).alias("lrv"))
+
+
+def long_run_variance(pairs: DataFrame, block_rows: int = 65536, max_lag: int | None = None) -> DataFrame:
+    """Newey-West variance of d = baseline_error^2 - method_error^2 per method: method, n, max_lag, mean_d, gamma0, lrv."""
+    return newey_west(lagged_products(pairs, block_rows, max_lag))
 
 
 def dm_test(pairs: DataFrame, baseline: str = "bottom_up",
@@ -170,10 +171,13 @@ def dm_test(pairs: DataFrame, baseline: str = "bottom_up",
     positive statistic means the method has smaller squared errors. The verdict
     is 'better' or 'worse' by the sign when p < alpha, else 'not_significant'.
     """
-    lrv = long_run_variance(pairs, max_lag=max_lag)
-    stat = F.col("mean_d") / F.sqrt(F.col("lrv") / F.col("n"))
-    out = lrv.select(F.lit(baseline).alias("baseline"), "method", "n", "max_lag",
-                     stat.alias("dm_stat"))
+    out = dm_verdicts(long_run_variance(pairs, max_lag=max_lag), alpha)
+    return out.select(F.lit(baseline).alias("baseline"), "method", "n", "max_lag", "dm_stat", "p_value", "verdict")
+
+
+def dm_verdicts(lrv: DataFrame, alpha: float = SIGNIFICANCE_ALPHA) -> DataFrame:
+    """Rows with mean_d, lrv and n, with dm_stat, p_value and verdict added."""
+    out = lrv.withColumn("dm_stat", F.col("mean_d") / F.sqrt(F.col("lrv") / F.col("n")))
     out = out.withColumn("p_value", normal_two_sided_p(F.col("dm_stat")))
     verdict = (F.when((F.col("p_value") < alpha) & (F.col("dm_stat") > 0), F.lit("better"))
                 .when((F.col("p_value") < alpha) & (F.col("dm_stat") < 0), F.lit("worse"))

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hierforecast.operators import evaluate as ev
+from hierforecast.operators.hierarchy import roll_up
+from hierforecast.operators.reconcile import reconcile_leaves
 from hierforecast.plans import tables
 from hierforecast.plans.reconciliation import RECONCILED_CTE, reconciled_table
 from hierforecast.session import fresh_dir
 from hierforecast.sources.writers import write_report_csv, write_table
-from hierforecast.spec import TIME
+from hierforecast.spec import KEYS, TIME
 
 # Accuracy per method and level plus the raw model's leaf row, rounded half to even.
 ACCURACY_CTE = f"""{RECONCILED_CTE},
@@ -116,7 +118,13 @@ FROM reconciled WHERE level = 'dept' GROUP BY 1, 2"""
 
 def pair_errors(spark: SparkSession, folder: str) -> DataFrame:
     """Leaf errors of bottom-up and each other method, matched by series-week."""
-    return ev.pair_errors(reconciled_table(spark, folder))
+    train, test = tables.forecast_split(spark, folder)
+    return ev.errors_side_by_side(reconcile_leaves(test, train))
+
+
+def _stored_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """The error pairs, worked out once for the passes that the variance makes over them."""
+    return write_table(pair_errors(spark, folder), f"{fresh_dir(spark, 'error_pairs')}/pairs")
 
 
 PAIR_ERRORS_SQL = f"WITH {PAIRS_CTE} SELECT * FROM pairs"
@@ -124,7 +132,7 @@ PAIR_ERRORS_SQL = f"WITH {PAIRS_CTE} SELECT * FROM pairs"
 
 def long_run_variance(spark: SparkSession, folder: str) -> DataFrame:
     """Newey-West variance of the squared-error differential against bottom-up, per method."""
-    return ev.long_run_variance(ev.pair_errors(reconciled_table(spark, folder)))
+    return ev.long_run_variance(_stored_pairs(spark, folder))
 
 
 LONG_RUN_VARIANCE_SQL = f"WITH {LRV_CTE} SELECT method, n, max_lag, mean_d, gamma0, lrv FROM lrv"
@@ -132,7 +140,7 @@ LONG_RUN_VARIANCE_SQL = f"WITH {LRV_CTE} SELECT method, n, max_lag, mean_d, gamm
 
 def dm_test(spark: SparkSession, folder: str) -> DataFrame:
     """Diebold-Mariano statistic and two-sided p-value of each method against bottom-up."""
-    out = ev.dm_test(ev.pair_errors(reconciled_table(spark, folder)))
+    out = ev.dm_test(_stored_pairs(spark, folder))
     return out.select("method", "n", "dm_stat", "p_value")
 
 
@@ -153,3 +161,24 @@ SELECT 'bottom_up' AS baseline, method, n, max_lag, dm_stat, p_value,
        CASE WHEN p_value < 0.05 AND dm_stat > 0 THEN 'better'
             WHEN p_value < 0.05 AND dm_stat < 0 THEN 'worse' ELSE 'not_significant' END AS verdict
 FROM dm_p WHERE method IN ('mint', 'erm')"""
+
+
+def significance_by_lag(spark: SparkSession, folder: str, lags: tuple[int, ...] = (0, 1, 2, 3, 4),
+                        methods: tuple[str, ...] = ("mint", "erm")) -> DataFrame:
+    """Test `methods` against bottom-up at every level and with several lag truncations of the variance.
+
+    The products of all lags are summed in one pass and weighted anew for each
+    truncation. One row for each level, method and max_lag below n - 1.
+    """
+    train, test = tables.forecast_split(spark, folder)
+    columns = ["actual", "bottom_up", *methods]
+    levels = roll_up(reconcile_leaves(test, train), {c: F.sum(c) for c in columns})
+    error = lambda m: F.col("actual") - F.col(m)
+    pairs = levels.select("level", *KEYS, TIME, error("bottom_up").alias("baseline_error"), *[error(m).alias(m) for m in methods]) \
+                  .unpivot(["level", *KEYS, TIME, "baseline_error"], list(methods), "method", "method_error") \
+                  .withColumn("method", F.concat_ws("/", "level", "method"))
+    pairs = write_table(pairs, f"{fresh_dir(spark, 'significance_by_lag')}/pairs")
+    products = ev.lagged_products(pairs, max_lag=max(lags)).drop("max_lag")
+    each = products.withColumn("max_lag", F.explode(F.array(*[F.lit(q) for q in lags]))).where("lag <= max_lag and max_lag < n - 1")
+    name = F.split("method", "/")
+    return ev.dm_verdicts(ev.newey_west(each)).select(name[0].alias("level"), name[1].alias("method"), "max_lag", "n", "dm_stat", "p_value", "verdict")

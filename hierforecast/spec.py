@@ -8,7 +8,6 @@ TIME = "date"
 
 # Hierarchy levels from leaf to root, and the key prefix that defines each.
 LEVEL_KEYS = {"dept": ("store", "dept"), "store": ("store",), "chain": ()}
-LEVELS = ("dept", "store", "chain")
 
 # Reconciliation methods, in report order, and the label of the raw model row.
 METHODS = ("bottom_up", "top_down", "mint", "erm")

@@ -73,3 +73,14 @@ def test_end_to_end_run_writes_every_report(spark, sf0001, scratch):
     assert csv.count() == len(rows)
     for table in ("significance", "series_costs", "charts/rank_methods", "charts/error_matrix"):
         assert spark.read.parquet(f"{scratch}/{table}").count() > 0
+
+
+def test_settings_apply_to_the_whole_run(spark, sf0001, scratch):
+    few = dict(max_iter=2)
+    end_to_end_forecast_run(spark, sf0001, f"{scratch}/a", few, holdout_weeks=6)
+    end_to_end_forecast_run(spark, sf0001, f"{scratch}/b", few, holdout_weeks=6, z=3.29, holding=0.5, stockout=3.0)
+    assert spark.read.parquet(f"{scratch}/a/reconciled").select("date").distinct().count() == 6
+    one, two = ({r["method"]: r for r in spark.read.parquet(f"{scratch}/{run}/cost_summary").collect()} for run in "ab")
+    for method in one:
+        assert two[method]["holding_cost"] == pytest.approx(4 * one[method]["holding_cost"], rel=1e-3)
+        assert two[method]["stockout_cost"] == pytest.approx(2 * one[method]["stockout_cost"], rel=1e-3)
