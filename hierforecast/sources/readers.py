@@ -36,10 +36,17 @@ def table_path(folder: str, name: str) -> str:
 def _compatible(stored, declared) -> bool:
     if stored == declared:
         return True
-    # A zone-less stored timestamp is accepted where UTC instants are declared.
+    # A zone-less stored timestamp is read as UTC where instants are declared.
     return isinstance(declared, TimestampType) and isinstance(stored, TimestampNTZType)
 
 
+def _as_declared(col: Column, stored, declared) -> Column:
+    if isinstance(stored, TimestampNTZType) and isinstance(declared, TimestampType):
+        # Whatever the session's time zone is, it is the one that the cast assumes.
+        col = F.convert_timezone(F.lit("UTC"), F.current_timezone(), col)
+    return col.cast(declared)
+
+
 def _validate(stored: StructType, declared: StructType, path: str) -> None:
     by_name = {f.name.lower(): f for f in stored.fields}
     problems = []
@@ -82,7 +89,7 @@ def read_table(spark: SparkSession, path: str, schema: StructType, fmt: str = "p
         raw = spark.read.parquet(path)
         _validate(raw.schema, schema, path)
         by_name = {f.name.lower(): f.name for f in raw.schema.fields}
-        cols = [F.col(by_name[f.name.lower()]).cast(f.dataType).alias(f.name)
+        cols = [_as_declared(F.col(name := by_name[f.name.lower()]), raw.schema[name].dataType, f.dataType).alias(f.name)
                 for f in schema.fields]
     elif fmt == "csv":
         raw = spark.read.option("header", True).option("escape", '"').csv(path)

@@ -47,11 +47,3 @@ FORECAST_PANEL = StructType([
     StructField("actual", DoubleType()),
     StructField("base_forecast", DoubleType()),
 ])
-
-BY_TABLE = {
-    "weekly_sales": SALES_FEED,
-    "stores": STORES,
-    "covariates": COVARIATES,
-    "holidays": HOLIDAYS,
-    "forecast_panel": FORECAST_PANEL,
-}

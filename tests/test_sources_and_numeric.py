@@ -121,3 +121,13 @@ def test_exact_median_with_a_hot_value(spark, band_max):
     got = exact_medians(df, ["a", "b"], band_max=band_max)
     assert got["a"] == 5.0
     assert got == {"a": _median_of(a), "b": _median_of(b)}
+
+
+def test_timestamps_without_a_zone_are_utc(spark, scratch):
+    row = "1L AS store, 1 AS dept, DATE'2021-01-01' AS date, 1D AS weekly_sales, false AS is_holiday, TIMESTAMP_NTZ'2021-01-08 12:00:00' AS recorded_at"
+    spark.sql(f"SELECT {row}").write.parquet(f"{scratch}/feed")
+    other = spark.newSession()
+    other.conf.set("spark.sql.session.timeZone", "America/New_York")
+    for session in (spark, other):
+        found = read_sales_feed(session, f"{scratch}/feed").selectExpr("unix_seconds(recorded_at) AS s").first()["s"]
+        assert found == dt.datetime(2021, 1, 8, 12, tzinfo=dt.timezone.utc).timestamp()
