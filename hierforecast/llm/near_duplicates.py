@@ -11,7 +11,10 @@ each register.
 
 Signatures are cut into bands. Documents sharing a band are candidates, and an
 exact count of the shared shingles decides. Groups of candidates are settled
-by comparing a few leaders with everyone else, never all pairs.
+without comparing all pairs: the most typical text of a group is compared with
+everyone else, which links nearly all near copies. Texts that are left can only
+be linked through a shingle that few texts have, which an index of such
+shingles finds, or through common shingles alone, for which counts leave few pairs.
 """
 
 from __future__ import annotations
@@ -20,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hierforecast.llm.graph import connected_components, salted_join
@@ -32,6 +35,8 @@ SIMILARITY = 0.8
 # At similarity 0.8 a pair shares no band with a probability below 0.00003.
 BANDS = 20
 BAND_REGISTERS = 4
+# A shingle that so many different texts have is common; texts that share a rarer one are compared directly.
+COMMON_TEXTS = 20
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -141,13 +146,14 @@ def _list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def _similar(pairs: DataFrame, bags: DataFrame, similarity: float) -> DataFrame:
-    """The pairs (a, b, and any other columns) whose bags' weighted Jaccard similarity is at least `similarity`."""
+    """The pairs (a, b, and any other columns) whose bags' weighted Jaccard similarity is at least `similarity`.
+
+    Many pairs may have the same b.
+    """
     one = bags.select(F.col("bag").alias("a"), F.col("shingles").alias("of_a"))
-    two = bags.select(F.col("bag").alias("b"), F.col("shingles").alias("of_b"))
+    two = bags.select(F.col("bag").alias("b"), F.col("shingles").alias("of_b")).join(pairs.select("b").distinct(), "b", "left_semi")
     shared = F.size(F.array_intersect("of_a", "of_b"))
-    # Sizes first: bags of too different sizes can't be similar, and needn't be intersected.
-    small, large = F.least(F.size("of_a"), F.size("of_b")), F.greatest(F.size("of_a"), F.size("of_b"))
-    return (pairs.join(one, "a").join(two, "b").where(small >= similarity * large)
+    return (salted_join(pairs.join(one, "a"), two, "b", "a")
             .where(shared >= similarity * (F.size("of_a") + F.size("of_b") - shared)).select(pairs.columns))
 
 
@@ -175,7 +181,7 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
                         .join(buckets.select("bag").distinct(), "bag", "left_semi"))
     bags = stages.keep(texts.select("doc_key", "text").join(broadcast_if_small(keyed), "doc_key").dropDuplicates(["bag"])
                        .select("bag", "text").mapInArrow(_list_shingles, "bag long, shingles array<long>"))
-    labels = _linked_bags(_linkable(buckets, bags, similarity, stages), bags, similarity, stages)
+    labels = _linked_bags(buckets, bags, similarity, stages)
 
     labelled = (signed.join(labels.withColumnRenamed("node", "bag"), "bag", "left")
                 .select("doc_id", "doc_key", F.coalesce("component", "bag").alias("label")))
@@ -186,19 +192,29 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
                     F.coalesce("class_size", F.lit(1)).alias("class_size")))
 
 
-def _linkable(buckets: DataFrame, bags: DataFrame, similarity: float, stages: Stages) -> DataFrame:
-    """The entries (bucket, bag, size, shared) of bags that can have a link at all.
+def _shingle_counts(bags: DataFrame, stages: Stages) -> tuple[DataFrame, DataFrame]:
+    """(common shingles with the number n of their bags, bags with the number `own` of shingles that no other bag has)."""
+    counts = (bags.select("bag", F.explode("shingles").alias("shingle")).groupBy("shingle")
+              .agg(F.min("bag").alias("bag"), F.count("*").alias("n")).where(f"n = 1 or n >= {COMMON_TEXTS}"))
+    # Both in one table, so that the shingles are counted once.
+    both = stages.keep(counts.groupBy(F.expr("n > 1").alias("common"), F.expr("if(n > 1, shingle, bag)").alias("key")).agg(F.sum("n").alias("n")))
+    return both.where("common").select(F.col("key").alias("shingle"), "n"), both.where("not common").select(F.col("key").alias("bag"), F.col("n").alias("own"))
+
+
+def _measured(bags: DataFrame, common: DataFrame, own: DataFrame, similarity: float) -> DataFrame:
+    """The bags that can have a link at all: (bag, size, shared, common, oddity).
 
     A shingle that no other bag has is never shared, so a bag's other shingles
-    bound its overlap with any bag. This settles most of a crowd whose texts
-    have a passage in common and the rest to themselves.
+    bound its overlap with any bag; `common` counts its common ones. The bags in
+    the middle of a group, with few shingles that the others lack, have the least oddity.
     """
-    own = (bags.select("bag", F.explode("shingles").alias("shingle")).groupBy("shingle")
-           .agg(F.min("bag").alias("bag"), F.count("*").alias("n")).where("n = 1").groupBy("bag").agg(F.count("*").alias("own")))
-    sized = stages.keep(bags.select("bag", F.size("shingles").alias("size")).join(own, "bag", "left")
-                        .select("bag", "size", (F.col("size") - F.coalesce("own", F.lit(0))).alias("shared"))
-                        .where(F.col("shared") >= similarity * F.col("size")))
-    return stages.keep(_with_company(buckets.join(sized, "bag"), "bag"))
+    usual = (salted_join(bags.select("bag", F.explode("shingles").alias("shingle")), common, "shingle", "bag")
+             .groupBy("bag").agg(F.count("*").alias("common"), F.sum(F.log2("n")).alias("weight")))
+    none = F.lit(0)
+    return (bags.select("bag", F.size("shingles").alias("size")).join(own, "bag", "left").join(usual, "bag", "left")
+            .select("bag", "size", (F.col("size") - F.coalesce("own", none)).alias("shared"), F.coalesce("common", none).alias("common"),
+                    ((F.coalesce("own", none) - F.coalesce("weight", none)) / F.col("size")).alias("oddity"))
+            .where(F.col("shared") >= similarity * F.col("size")))
 
 
 def _with_company(entries: DataFrame, label: str) -> DataFrame:
@@ -207,42 +223,86 @@ def _with_company(entries: DataFrame, label: str) -> DataFrame:
     return salted_join(entries, mixed, "bucket", "bag")
 
 
+# What is known of a bag in a bucket; the order is by oddity.
+_BAG = ("oddity", "bag", "label", "size", "shared", "common")
+
+
+def _may_link(one: Column, other: Column, most: str, similarity: float) -> Column:
+    """Whether two bags with different labels could be similar if they share no more than their `most` shingles."""
+    overlap = F.least(one[most], other[most])
+    return (one["label"] != other["label"]) & (overlap >= similarity * (one["size"] + other["size"] - overlap))
+
+
+def _as_pairs(met: DataFrame) -> DataFrame:
+    """Each pair (one, other) once, with the more typical bag as b."""
+    odd, typical = F.greatest("one", "other"), F.least("one", "other")
+    return met.select(odd["bag"].alias("a"), typical["bag"].alias("b"), odd["label"].alias("label_a"), typical["label"].alias("label_b")).distinct()
+
+
+def _pairs_by_rare_shingles(unsettled: DataFrame, bags: DataFrame, common: DataFrame, similarity: float) -> DataFrame:
+    """All pairs of unsettled bags that have a shingle in common which isn't a common one, and may be linked."""
+    each = (bags.join(unsettled.select(*_BAG).distinct(), "bag").select(F.struct(*_BAG).alias("one"), "bag", F.explode("shingles").alias("shingle")))
+    # Fewer than COMMON_TEXTS in each list.
+    lists = (salted_join(each, common, "shingle", "bag", "left_anti").groupBy("shingle").agg(F.collect_list("one").alias("all")).where("size(all) > 1"))
+    return _as_pairs(lists.select("all", F.explode("all").alias("one")).select(
+        "one", F.explode(F.filter("all", lambda other: (other < F.col("one")) & _may_link(F.col("one"), other, "shared", similarity))).alias("other")))
+
+
+def _with_partners(entries: DataFrame, similarity: float) -> DataFrame:
+    """The entries that, by size and common shingles, may be linked to one with another label in their bucket.
+
+    Bags i and j can be similar only if size(j) <= reach(i) and size(i) <= reach(j).
+    """
+    entries = entries.withColumn("reach", F.col("common") * ((1 + similarity) / similarity) - F.col("size") + 1e-6)
+    by_label = entries.groupBy("bucket", "label").agg(F.min("size").alias("least"), F.max("reach").alias("most"))
+    first = by_label.groupBy("bucket").agg(F.min(F.struct("least", "label")).alias("small"), F.max(F.struct("most", "label")).alias("far"))
+    # The best of the other labels, for entries that have the best one's label themselves.
+    second = by_label.join(first, "bucket").groupBy("bucket").agg(
+        F.first("small").alias("small"), F.min(F.expr("if(label <> small.label, least, null)")).alias("next_small"),
+        F.first("far").alias("far"), F.max(F.expr("if(label <> far.label, most, null)")).alias("next_far"))
+    return (salted_join(entries, second, "bucket", "bag")
+            .where("if(label <> small.label, small.least, next_small) <= reach and if(label <> far.label, far.most, next_far) >= size")
+            .select("bucket", *_BAG))
+
+
 def _linked_bags(buckets: DataFrame, bags: DataFrame, similarity: float, stages: Stages) -> DataFrame:
     """Label all `bags` (node, component) so that linked ones have one label.
 
-    buckets: (bucket, bag, size, shared). In each round a bucket's leaders are compared with
-    all of its bags outside their own component, then leave it; a bucket is
-    settled once what is left of it is one component. There are four times as
-    many leaders in every round as in the one before, so that every pair that
-    could still join two components is seen in a few rounds. A round's links join
-    components, so only their labels are gathered into larger ones, not all links anew.
+    buckets: (bucket, bag). In each round a bucket's leaders, its most typical
+    bags, are compared with all others outside their own component, then leave
+    it; a bucket is settled once what is left of it is one component. After the
+    first round, pairs that share a rare shingle are compared, too. From then on
+    only common shingles can link what isn't linked yet, which leaves few entries.
     """
-    part_of = lambda n: F.pmod(F.xxhash64("bag", F.lit(n)), F.lit(n))
-    unsettled, leaders = buckets.withColumn("label", F.col("bag")), 1
+    common, own = _shingle_counts(bags, stages)
+    sized = stages.keep(_measured(bags, common, own, similarity))
     labels = bags.select(F.col("bag").alias("node"), F.col("bag").alias("component"))
-    while True:
-        unsettled = unsettled.withColumn("part", part_of(leaders))
-        bag = F.struct("bag", "label", "size", "shared")
-        heads = unsettled.groupBy("bucket", "part").agg(F.min_by(bag, F.xxhash64("bag", "bucket")).alias("head"))
+    unsettled = stages.keep(_with_company(buckets.join(sized, "bag"), "bag").withColumn("label", F.col("bag")))
+
+    def link(pairs: DataFrame, labels: DataFrame, entries: DataFrame) -> tuple[DataFrame, DataFrame]:
+        found = stages.keep(_similar(stages.keep(pairs), bags, similarity))
+        if found.isEmpty():
+            return labels, entries
+        joined = connected_components(found.select(F.col("label_a").alias("a"), F.col("label_b").alias("b")))
+        return stages.keep(_relabel(labels, "component", joined, "node")), _relabel(entries, "label", joined, "bag")
+
+    leaders, most = 1, "shared"
+    while not unsettled.isEmpty():
+        entries = unsettled.select("bucket", F.struct(*_BAG).alias("one"), "bag")
+        part = F.pmod(F.xxhash64("bag"), F.lit(leaders)).alias("part")
         # One row for each bucket: at most `leaders` heads.
-        heads = heads.groupBy("bucket").agg(F.collect_list("head").alias("heads"))
-        met = stages.keep(salted_join(unsettled.drop("part"), heads, "bucket", "bag"))
-        overlap = lambda head: F.least("shared", head["shared"])
-        near = lambda head: ((F.col("label") != head["label"])
-                             & (overlap(head) >= similarity * (F.col("size") + head["size"] - overlap(head))))
-        pairs = (met.select("bag", "label", F.explode(F.filter("heads", near)).alias("head"))
-                 .select(F.least("bag", "head.bag").alias("a"), F.greatest("bag", "head.bag").alias("b"),
-                         F.least("label", "head.label").alias("low"), F.greatest("label", "head.label").alias("high")).distinct())
-        found = stages.keep(_similar(pairs, bags, similarity))
-        rest = met.where(~F.exists("heads", lambda head: head["bag"] == F.col("bag"))).drop("heads")
-        if not found.isEmpty():
-            joined = connected_components(found.select(F.col("low").alias("a"), F.col("high").alias("b")))
-            labels = stages.keep(_relabel(labels, "component", joined, "node"))
-            rest = _relabel(rest, "label", joined, "bag")
-        unsettled = stages.keep(_with_company(rest, "label"))
-        if unsettled.isEmpty():
-            return labels
+        heads = (entries.groupBy("bucket", part).agg(F.min("one").alias("head")).groupBy("bucket").agg(F.collect_list("head").alias("heads")))
+        met = stages.keep(salted_join(entries, heads, "bucket", "bag"))
+        pairs = met.select("one", F.explode(F.filter("heads", lambda head: _may_link(F.col("one"), head, most, similarity))).alias("other"))
+        rest = met.where(~F.exists("heads", lambda head: head["bag"] == F.col("bag"))).select("bucket", "one.*")
+        labels, rest = link(_as_pairs(pairs), labels, rest)
+        if most == "shared":
+            rest = stages.keep(_with_company(rest, "label"))
+            labels, rest = link(_pairs_by_rare_shingles(rest, bags, common, similarity), labels, rest)
+            most = "common"
+        unsettled = stages.keep(_with_company(_with_partners(stages.keep(rest), similarity), "label"))
         leaders *= 4
+    return labels
 
 
 def _relabel(rows: DataFrame, label: str, joined: DataFrame, spread_by: str) -> DataFrame:

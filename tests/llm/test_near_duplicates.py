@@ -51,6 +51,22 @@ def test_classes_match_all_pairs(spark, rows):
     assert sorted((str(r.doc_id), str(r.class_id), r.class_size) for r in got) == classes([(i, (t or "").replace("!", "").replace("...", "")) for i, t in rows])
 
 
+def test_links_away_from_the_middle_of_a_crowd(spark):
+    """Copies too far from the typical text can still be linked to each other: by rare edits, or as parts of the text."""
+    rng = np.random.default_rng(8)
+    base = [f"w{i}" for i in range(150)]
+
+    def edited(places, word):
+        return " ".join(word if i in places else w for i, w in enumerate(base))
+
+    rows = [edited(set(rng.integers(0, 150, i % 6).tolist()), f"x{i}") for i in range(70)]
+    rows += [edited({10, 40, 70, 100, 130, *extra}, "same") for extra in ((), (20,), (21,), (120,))]
+    rows += [" ".join(base[:n]) for n in (60, 70, 85, 100, 118)]
+    rows = list(enumerate(rows))
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(4)).collect()
+    assert sorted((str(r.doc_id), str(r.class_id), r.class_size) for r in got) == classes(rows)
+
+
 def test_one_document_of_each_class_stays(spark, rows):
     docs = spark.createDataFrame([(t, i, 1) for i, t in rows], "text string, doc_id long, bag int").repartition(4)
     kept = drop_near_duplicates(spark, docs, "")
