@@ -201,20 +201,17 @@ def _shingle_counts(bags: DataFrame, stages: Stages) -> tuple[DataFrame, DataFra
     return both.where("common").select(F.col("key").alias("shingle"), "n"), both.where("not common").select(F.col("key").alias("bag"), F.col("n").alias("own"))
 
 
-def _measured(bags: DataFrame, common: DataFrame, own: DataFrame, similarity: float) -> DataFrame:
-    """The bags that can have a link at all: (bag, size, shared, common, oddity).
+def _measured(bags: DataFrame, own: DataFrame, similarity: float) -> DataFrame:
+    """The bags that can have a link at all: (bag, size, most, oddity).
 
     A shingle that no other bag has is never shared, so a bag's other shingles
-    bound its overlap with any bag; `common` counts its common ones. The bags in
-    the middle of a group, with few shingles that the others lack, have the least oddity.
+    are the `most` it can share with any bag. The bags in the middle of a group,
+    with few shingles that the others lack, have the least oddity.
     """
-    usual = (salted_join(bags.select("bag", F.explode("shingles").alias("shingle")), common, "shingle", "bag")
-             .groupBy("bag").agg(F.count("*").alias("common"), F.sum(F.log2("n")).alias("weight")))
-    none = F.lit(0)
-    return (bags.select("bag", F.size("shingles").alias("size")).join(own, "bag", "left").join(usual, "bag", "left")
-            .select("bag", "size", (F.col("size") - F.coalesce("own", none)).alias("shared"), F.coalesce("common", none).alias("common"),
-                    ((F.coalesce("own", none) - F.coalesce("weight", none)) / F.col("size")).alias("oddity"))
-            .where(F.col("shared") >= similarity * F.col("size")))
+    own_size = F.coalesce("own", F.lit(0))
+    return (bags.select("bag", F.size("shingles").alias("size")).join(own, "bag", "left")
+            .select("bag", "size", (F.col("size") - own_size).alias("most"), (own_size / F.col("size")).alias("oddity"))
+            .where(F.col("most") >= similarity * F.col("size")))
 
 
 def _with_company(entries: DataFrame, label: str) -> DataFrame:
@@ -224,12 +221,12 @@ def _with_company(entries: DataFrame, label: str) -> DataFrame:
 
 
 # What is known of a bag in a bucket; the order is by oddity.
-_BAG = ("oddity", "bag", "label", "size", "shared", "common")
+_BAG = ("oddity", "bag", "label", "size", "most")
 
 
-def _may_link(one: Column, other: Column, most: str, similarity: float) -> Column:
-    """Whether two bags with different labels could be similar if they share no more than their `most` shingles."""
-    overlap = F.least(one[most], other[most])
+def _may_link(one: Column, other: Column, similarity: float) -> Column:
+    """Whether two bags with different labels could be similar by the most shingles that they can share."""
+    overlap = F.least(one["most"], other["most"])
     return (one["label"] != other["label"]) & (overlap >= similarity * (one["size"] + other["size"] - overlap))
 
 
@@ -239,29 +236,37 @@ def _as_pairs(met: DataFrame) -> DataFrame:
     return met.select(odd["bag"].alias("a"), typical["bag"].alias("b"), odd["label"].alias("label_a"), typical["label"].alias("label_b")).distinct()
 
 
-def _pairs_by_rare_shingles(unsettled: DataFrame, bags: DataFrame, common: DataFrame, similarity: float) -> DataFrame:
-    """All pairs of unsettled bags that have a shingle in common which isn't a common one, and may be linked."""
-    each = (bags.join(unsettled.select(*_BAG).distinct(), "bag").select(F.struct(*_BAG).alias("one"), "bag", F.explode("shingles").alias("shingle")))
-    # Fewer than COMMON_TEXTS in each list.
-    lists = (salted_join(each, common, "shingle", "bag", "left_anti").groupBy("shingle").agg(F.collect_list("one").alias("all")).where("size(all) > 1"))
+def _pairs_by_rare_shingles(unsettled: DataFrame, shingles: DataFrame, similarity: float) -> DataFrame:
+    """All pairs of unsettled bags that have a shingle in common which isn't a common one, and may be linked.
+
+    shingles: (bag, shingle, n), n being null for those that fewer than COMMON_TEXTS bags have.
+    """
+    one = unsettled.select("bag", F.struct(*_BAG).alias("one")).distinct()
+    lists = shingles.where("n is null").join(one, "bag").groupBy("shingle").agg(F.collect_list("one").alias("all")).where("size(all) > 1")
     return _as_pairs(lists.select("all", F.explode("all").alias("one")).select(
-        "one", F.explode(F.filter("all", lambda other: (other < F.col("one")) & _may_link(F.col("one"), other, "shared", similarity))).alias("other")))
+        "one", F.explode(F.filter("all", lambda other: (other < F.col("one")) & _may_link(F.col("one"), other, similarity))).alias("other")))
+
+
+def _by_common_shingles(entries: DataFrame, shingles: DataFrame) -> DataFrame:
+    """The entries with their common shingles as the most that they can share, and less oddity for widely shared ones."""
+    usual = shingles.where("n is not null").groupBy("bag").agg(F.count("*").alias("common"), F.sum(F.log2("n")).alias("weight"))
+    return entries.join(usual, "bag").withColumns({"most": F.col("common"), "oddity": F.col("oddity") - F.col("weight") / F.col("size")}).drop("common", "weight")
 
 
 def _with_partners(entries: DataFrame, similarity: float) -> DataFrame:
-    """The entries that, by size and common shingles, may be linked to one with another label in their bucket.
+    """The entries that, by size and the most they can share, may be linked to one with another label in their bucket.
 
     Bags i and j can be similar only if size(j) <= reach(i) and size(i) <= reach(j).
     """
-    entries = entries.withColumn("reach", F.col("common") * ((1 + similarity) / similarity) - F.col("size") + 1e-6)
-    by_label = entries.groupBy("bucket", "label").agg(F.min("size").alias("least"), F.max("reach").alias("most"))
-    first = by_label.groupBy("bucket").agg(F.min(F.struct("least", "label")).alias("small"), F.max(F.struct("most", "label")).alias("far"))
+    entries = entries.withColumn("reach", F.col("most") * ((1 + similarity) / similarity) - F.col("size") + 1e-6)
+    by_label = entries.groupBy("bucket", "label").agg(F.min("size").alias("least"), F.max("reach").alias("furthest"))
+    first = by_label.groupBy("bucket").agg(F.min(F.struct("least", "label")).alias("small"), F.max(F.struct("furthest", "label")).alias("far"))
     # The best of the other labels, for entries that have the best one's label themselves.
     second = by_label.join(first, "bucket").groupBy("bucket").agg(
         F.first("small").alias("small"), F.min(F.expr("if(label <> small.label, least, null)")).alias("next_small"),
-        F.first("far").alias("far"), F.max(F.expr("if(label <> far.label, most, null)")).alias("next_far"))
+        F.first("far").alias("far"), F.max(F.expr("if(label <> far.label, furthest, null)")).alias("next_far"))
     return (salted_join(entries, second, "bucket", "bag")
-            .where("if(label <> small.label, small.least, next_small) <= reach and if(label <> far.label, far.most, next_far) >= size")
+            .where("if(label <> small.label, small.least, next_small) <= reach and if(label <> far.label, far.furthest, next_far) >= size")
             .select("bucket", *_BAG))
 
 
@@ -275,7 +280,7 @@ def _linked_bags(buckets: DataFrame, bags: DataFrame, similarity: float, stages:
     only common shingles can link what isn't linked yet, which leaves few entries.
     """
     common, own = _shingle_counts(bags, stages)
-    sized = stages.keep(_measured(bags, common, own, similarity))
+    sized = _measured(bags, own, similarity)
     labels = bags.select(F.col("bag").alias("node"), F.col("bag").alias("component"))
     unsettled = stages.keep(_with_company(buckets.join(sized, "bag"), "bag").withColumn("label", F.col("bag")))
 
@@ -286,20 +291,22 @@ def _linked_bags(buckets: DataFrame, bags: DataFrame, similarity: float, stages:
         joined = connected_components(found.select(F.col("label_a").alias("a"), F.col("label_b").alias("b")))
         return stages.keep(_relabel(labels, "component", joined, "node")), _relabel(entries, "label", joined, "bag")
 
-    leaders, most = 1, "shared"
+    leaders = 1
     while not unsettled.isEmpty():
         entries = unsettled.select("bucket", F.struct(*_BAG).alias("one"), "bag")
         part = F.pmod(F.xxhash64("bag"), F.lit(leaders)).alias("part")
         # One row for each bucket: at most `leaders` heads.
         heads = (entries.groupBy("bucket", part).agg(F.min("one").alias("head")).groupBy("bucket").agg(F.collect_list("head").alias("heads")))
         met = stages.keep(salted_join(entries, heads, "bucket", "bag"))
-        pairs = met.select("one", F.explode(F.filter("heads", lambda head: _may_link(F.col("one"), head, most, similarity))).alias("other"))
+        pairs = met.select("one", F.explode(F.filter("heads", lambda head: _may_link(F.col("one"), head, similarity))).alias("other"))
         rest = met.where(~F.exists("heads", lambda head: head["bag"] == F.col("bag"))).select("bucket", "one.*")
         labels, rest = link(_as_pairs(pairs), labels, rest)
-        if most == "shared":
+        if leaders == 1:
             rest = stages.keep(_with_company(rest, "label"))
-            labels, rest = link(_pairs_by_rare_shingles(rest, bags, common, similarity), labels, rest)
-            most = "common"
+            each = bags.join(rest.select("bag").distinct(), "bag", "left_semi").select("bag", F.explode("shingles").alias("shingle"))
+            shingles = stages.keep(salted_join(each, common, "shingle", "bag", "left"))
+            labels, rest = link(_pairs_by_rare_shingles(rest, shingles, similarity), labels, rest)
+            rest = _by_common_shingles(rest, shingles)
         unsettled = stages.keep(_with_company(_with_partners(stages.keep(rest), similarity), "label"))
         leaders *= 4
     return labels
