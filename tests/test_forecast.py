@@ -2,6 +2,7 @@
 
 import datetime as dt
 import math
+import threading
 
 import pyspark.sql.functions as F
 import pytest
@@ -10,6 +11,7 @@ from hierforecast.operators.split import NotEnoughWeeks, holdout_cutoff
 from hierforecast.plans.forecast import base_forecast_job, fit_forecaster_query, walk_forward_backtest
 from hierforecast.plans.panel import feature_panel_job
 from hierforecast.plans.runs import end_to_end_forecast_run
+from hierforecast.session import run_together
 from hierforecast.spec import FEATURES
 
 
@@ -84,3 +86,15 @@ def test_settings_apply_to_the_whole_run(spark, sf0001, scratch):
     for method in one:
         assert two[method]["holding_cost"] == pytest.approx(4 * one[method]["holding_cost"], rel=1e-3)
         assert two[method]["stockout_cost"] == pytest.approx(2 * one[method]["stockout_cost"], rel=1e-3)
+
+
+def test_fits_run_together(spark):
+    started = threading.Barrier(3)
+
+    def job(n: int) -> tuple:
+        started.wait(timeout=30)  # fails unless all three are running
+        return n, spark.range(n).count(), spark.sparkContext.getLocalProperty("run")
+
+    spark.sparkContext.setLocalProperty("run", "a")
+    assert run_together(spark, job, (3, 1, 2)) == [(3, 3, "a"), (1, 1, "a"), (2, 2, "a")]
+    spark.sparkContext.setLocalProperty("run", None)
