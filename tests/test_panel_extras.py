@@ -21,6 +21,8 @@ def test_files_by_name_are_in_order(spark, sf0001, scratch):
     files = sorted(glob.glob(f"{scratch}/sorted/part-*.parquet"))
     positions = [p for f in files for p in pq.read_table(f)["position"].to_pylist()]
     assert len(files) > 1 and positions == list(range(1, n + 1))
+    stored = {tuple(pq.read_schema(f).names) for f in glob.glob(f"{scratch}/*/*.parquet") if f not in files}
+    assert stored == {("store", "dept", "date", "weekly_sales")}
 
 
 def test_moved_holidays_and_absent_weeks(spark):
