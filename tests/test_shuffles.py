@@ -39,3 +39,14 @@ def test_larger_feeds_are_dealt_over_more_tasks(spark, sf0001, monkeypatch):
     expected = joined()
     monkeypatch.setattr(clean._by_block, "__defaults__", (rows // (3 * usual),))
     assert joined().exceptAll(expected).isEmpty() and expected.exceptAll(joined()).isEmpty()
+
+
+def test_large_stores_need_no_second_panel(spark, sf0001, monkeypatch):
+    feed = tables.sales_feed(spark, sf0001)
+    build = lambda: clean_panel(feed, *(t(spark, sf0001) for t in (tables.stores, tables.covariates, tables.holidays)), latest_by="recorded_at").drop(clean.BLOCK)
+    expected = build()
+    monkeypatch.setattr(clean.add_block, "__defaults__", ("dept", 20))  # every store has several blocks
+    panel = build()
+    # Only the panel itself groups rows by series and week, before and after its one exchange.
+    assert sum("HashAggregate(keys=[store" in line and "dept#" in line.split("functions=")[0] for line in _plan(panel)) == 2
+    assert panel.exceptAll(expected).isEmpty() and expected.exceptAll(panel).isEmpty()
